@@ -8,6 +8,8 @@ falls back to a shuffle join that adaptive execution can still convert.
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +17,32 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged.
+_SMALL: WeakKeyDictionary = WeakKeyDictionary()
+
+
+def is_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``dim`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``.
+
+    The answer is remembered per DataFrame, so a plan that joins the same
+    dimension several times checks it once.
+    """
+    key = _SMALL.get(dim)
+    if key is None or key[0] != max_rows:
+        key = (max_rows, dim.limit(max_rows + 1).count() <= max_rows)
+        _SMALL[dim] = key
+    return key[1]
+
+
+def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      source: DataFrame | None = None) -> DataFrame:
+    """``broadcast(dim)`` when it is small, else ``dim`` unchanged.
 
-    The check reads at most ``max_rows + 1`` rows of the dimension.
+    ``source`` is the DataFrame whose size is checked when ``dim`` is a
+    projection of it.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    return F.broadcast(dim) if is_small(source if source is not None else dim, max_rows) else dim
 
 
 def truck_names(truck: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """(truck_id, truck_name) of the truck table, broadcast when small."""
-    return checked_broadcast(truck.select("truck_id", "truck_name"), max_rows)
+    return checked_broadcast(truck.select("truck_id", "truck_name"), max_rows, source=truck)

@@ -64,6 +64,30 @@ def _typed_mean(event_type: str) -> Column:
     return exact_ratio(F.sum(amount), F.count(amount), 8)
 
 
+_OPS_PART_NAMES = ("_speed_sum", "_speed_n", "idle_minutes", "fuel_gallons",
+                   "_fridge_sum", "_fridge_n", "maint_cost")
+
+
+def _ops_parts() -> list[Column]:
+    """Additive parts of the operations measures: sums and counts that combine exactly."""
+    speed = F.when(F.col("event_type") == "SPEED_KMH", F.col("amount"))
+    fridge = F.when(F.col("event_type") == "FRIDGE_TEMP_C", F.col("amount"))
+    return [F.sum(speed).alias("_speed_sum"), F.count(speed).alias("_speed_n"),
+            _typed_sum("IDLE_MIN").alias("idle_minutes"),
+            _typed_sum("FUEL_GALLONS").alias("fuel_gallons"),
+            F.sum(fridge).alias("_fridge_sum"), F.count(fridge).alias("_fridge_n"),
+            _typed_sum("MAINT_COST").alias("maint_cost")]
+
+
+def _ops_from_parts() -> list[Column]:
+    """The five measures from their additive parts."""
+    return [exact_ratio(F.col("_speed_sum"), F.col("_speed_n"), 8).alias("avg_speed_kmh"),
+            F.col("idle_minutes").cast(DecimalType(38, 2)).alias("idle_minutes"),
+            F.col("fuel_gallons").cast(DecimalType(38, 2)).alias("fuel_gallons"),
+            exact_ratio(F.col("_fridge_sum"), F.col("_fridge_n"), 8).alias("avg_fridge_temp_c"),
+            F.col("maint_cost").cast(DecimalType(38, 2)).alias("maint_cost")]
+
+
 def ops_measures() -> list[Column]:
     """The five daily operations measures as aggregate expressions over typed events."""
     return [
@@ -82,13 +106,27 @@ def ops_daily(events: DataFrame, truck: DataFrame) -> DataFrame:
     event time are left out; event types match exactly, and rows of other
     types still create their group.
     """
-    daily = (events.where(F.col("event_ts").isNotNull())
-             .groupBy(F.to_date("event_ts").alias("ops_date"), "truck_id")
-             .agg(*ops_measures()))
-    return daily.join(truck_names(truck), "truck_id").select(
+    daily = (events.groupBy(F.to_date("event_ts").alias("ops_date"), "truck_id")
+             .agg(F.count("event_ts").alias("_timed"), *ops_measures())
+             .where(F.col("_timed") > 0))
+    return join_truck_null_safe(daily, truck).select(
         "ops_date", "truck_id", "truck_name", *OPS_MEASURES)
 
 
+def join_truck_null_safe(daily: DataFrame, truck: DataFrame) -> DataFrame:
+    """Inner join to the truck dimension on ``truck_id <=> truck_id``.
+
+    Truck ids are never NULL in the truck table, so this equals the plain
+    equi-join.  It keeps Catalyst from inferring ``truck_id IS NOT NULL`` and
+    pushing it below the grouping into the JSON parse of typed telemetry,
+    which would parse every payload a second time.  For the same reason the
+    NULL-day group is dropped by a test on an aggregate (its count of event
+    times is 0), which Catalyst cannot push below the grouping.
+    """
+    names = truck_names(truck).withColumnRenamed("truck_id", "_tid")
+    return daily.join(names, daily["truck_id"].eqNullSafe(names["_tid"])).drop("_tid")
+
+
 def nps_counts() -> list[Column]:
     """Review count, the three rating bands, and the parts of the mean rating."""
     r = F.col("rating")
@@ -178,9 +216,11 @@ def fleet_ops_daily(events: DataFrame, truck: DataFrame) -> DataFrame:
     Means weight events, not trucks.  Unknown trucks are dropped with a
     semi-join against the broadcast truck list before grouping.
     """
-    known = truck_names(truck).select("truck_id")
-    rows = events.where(F.col("event_ts").isNotNull()).join(known, "truck_id", "left_semi")
-    daily = rows.groupBy(F.to_date("event_ts").alias("ops_date")).agg(
-        F.count_distinct("truck_id").alias("trucks"), F.count(F.lit(1)).alias("events"),
-        *ops_measures())
-    return daily.select("ops_date", "trucks", "events", *OPS_MEASURES)
+    per_truck = (events.groupBy(F.to_date("event_ts").alias("ops_date"), "truck_id")
+                 .agg(F.count("event_ts").alias("events"), *_ops_parts())
+                 .where(F.col("events") > 0))
+    known = join_truck_null_safe(per_truck, truck)
+    daily = known.groupBy("ops_date").agg(
+        F.count(F.lit(1)).alias("trucks"), F.sum("events").alias("events"),
+        *[F.sum(c).alias(c) for c in _OPS_PART_NAMES])
+    return daily.select("ops_date", "trucks", "events", *_ops_from_parts())

@@ -102,7 +102,8 @@ def approx_distinct_customers_daily(orders: DataFrame, truck: DataFrame,
 
 def orphan_counts(source: str, facts: DataFrame, truck: DataFrame) -> DataFrame:
     """Facts with a NULL truck, with a truck id the truck table lacks, and those ids."""
-    known = checked_broadcast(truck.select("truck_id").distinct()).withColumn("_k", F.lit(True))
+    known = checked_broadcast(truck.select("truck_id").distinct(), source=truck) \
+        .withColumn("_k", F.lit(True))
     j = facts.select("truck_id").join(known, "truck_id", "left")
     unknown = F.col("truck_id").isNotNull() & F.col("_k").isNull()
     return j.agg(

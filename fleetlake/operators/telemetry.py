@@ -19,6 +19,7 @@ from fleetlake.functions import (
     parse_payload,
 )
 from fleetlake.functions.payload import numeric_text
+from fleetlake.operators.dims import checked_broadcast
 
 MESSAGE_KEY = ("topic", "partition", "offset")
 
@@ -81,24 +82,29 @@ def typed_from_bronze(bronze: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def distinct_messages(df: DataFrame, keys: tuple[str, ...] = MESSAGE_KEY) -> DataFrame:
-    """One row per message key.  Repeated reads of a message are copies, so any one is kept.
+    """One row per message key.
 
-    Rows with a NULL key part are never the same message as another row and
-    are all kept.
+    A repeated read of a message is an exact copy, so whole-row ``distinct``
+    gives one row per key; it is planned as a hash aggregate on the columns
+    present, where ``dropDuplicates`` on the key would need a sort-based
+    ``first`` for every text column.  Rows with a NULL key part are never the
+    same message as another row and are all kept.
     """
     has_null = F.lit(False)
     for k in keys:
         has_null = has_null | F.col(k).isNull()
-    keyed = df.where(~has_null).dropDuplicates(list(keys))
-    return keyed.unionByName(df.where(has_null))
+    return df.where(~has_null).distinct().unionByName(df.where(has_null))
 
 
 def silver_batch(records: DataFrame) -> DataFrame:
     """The silver table as a batch: one typed row per distinct message (strict=False).
 
-    Messages are deduplicated before typing, so repeated reads are parsed once.
+    Records are typed first and deduplicated after: the shuffle then carries
+    eight small columns instead of the raw JSON (which can hold kilobytes of
+    notes), and filters on typed fields stay above the deduplication instead
+    of being pushed into the parse, where they would re-parse each payload.
     """
-    return silver_typed(distinct_messages(records))
+    return distinct_messages(silver_typed(records))
 
 
 def silver_merge(target: DataFrame, source: DataFrame,
@@ -177,7 +183,8 @@ def telemetry_validate(records: DataFrame, truck: DataFrame) -> DataFrame:
     """
     msgs = distinct_messages(records).withColumn("_p", parse_payload(F.col("value")))
     payload = F.col("_p")
-    known = F.broadcast(truck.select("truck_id").distinct().withColumn("_known", F.lit(True)))
+    known = checked_broadcast(truck.select("truck_id").distinct(), source=truck) \
+        .withColumn("_known", F.lit(True))
     typed = msgs.select(
         "topic", "partition", "offset", "value",
         _is_object(payload).alias("_obj"),

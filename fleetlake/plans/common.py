@@ -14,6 +14,19 @@ AS_OF = "2026-12-31"
 LOOKBACK_DAYS = 90
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy parsing at least one partition per core.
+
+    A large log arrives in many file splits and is left as it is.  A small
+    one can sit in a single Parquet row group, which Spark reads in one task;
+    only then is it spread round-robin over the default parallelism.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Inputs:
     """The tables of one folder, read lazily with the session prepared."""
 
@@ -25,10 +38,12 @@ class Inputs:
         return read_table(self.spark, self.folder, name, *columns)
 
     def truck(self) -> DataFrame:
-        return self.table("truck", "truck_id", "truck_name")
+        if not hasattr(self, "_truck"):
+            self._truck = self.table("truck", "truck_id", "truck_name")
+        return self._truck
 
     def records(self) -> DataFrame:
-        return self.table("telemetry_records")
+        return spread(self.table("telemetry_records"))
 
     def silver(self) -> DataFrame:
         """One typed row per distinct message: what the silver stream holds once caught up."""
