@@ -73,9 +73,19 @@ def materialize(df: DataFrame, path: str, name: str | None = None,
 
 
 def register_table(spark: SparkSession, name: str, path: str,
-                   tags: Mapping[str, str] | None = None) -> str:
-    """Register existing Parquet files at ``path`` as an external table with tags."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+                   tags: Mapping[str, str] | None = None, partitioned: bool = False) -> str:
+    """Point the external table ``name`` at the Parquet files at ``path`` and tag it.
+
+    The table is created or repointed with ``ALTER TABLE ... SET LOCATION``,
+    a single catalog update, so readers see the old or the new files, never
+    a mix.  Only catalog entries change; no data is removed.
+    """
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    if partitioned:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
     spark.catalog.refreshTable(name)
     set_tags(spark, name, tags or {})
     return name
