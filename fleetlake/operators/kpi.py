@@ -200,3 +200,39 @@ def nps_by_source_daily(reviews: DataFrame, truck: DataFrame) -> DataFrame:
         "review_date", "source", "reviews_cnt", "promoters_cnt", "detractors_cnt",
         nps_score(F.col("promoters_cnt"), F.col("detractors_cnt"), F.col("reviews_cnt"))
         .alias("nps_score"))
+
+
+# Spark SQL bodies of the published KPI views over a stored scorecard table
+# ``{source}``; they compute what the DataFrame functions above compute.
+KPI_REVENUE_DAILY_VIEW = """
+SELECT day, orders_cnt, revenue,
+       CASE WHEN orders_cnt = 0 THEN CAST(0 AS DECIMAL(38,8))
+            ELSE CAST(ROUND(try_divide(CAST(revenue AS DECIMAL(25,2)),
+                                       CAST(orders_cnt AS DECIMAL(12,0))), 8) AS DECIMAL(38,8))
+       END AS aov
+FROM (SELECT day, SUM(orders_cnt) AS orders_cnt, CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue
+      FROM {source} GROUP BY day)
+"""
+
+KPI_NPS_DAILY_VIEW = """
+SELECT day, SUM(reviews_cnt) AS reviews_cnt,
+       CAST(ROUND(try_divide(
+           CAST(SUM(CASE WHEN nps_score IS NOT NULL THEN nps_score * reviews_cnt END) AS DECIMAL(25,2)),
+           CAST(SUM(CASE WHEN nps_score IS NOT NULL THEN reviews_cnt END) AS DECIMAL(12,0))), 2)
+            AS DECIMAL(5,2)) AS nps_score_weighted,
+       CAST(ROUND(try_divide(CAST(SUM(avg_rating_1_10) AS DECIMAL(25,2)),
+                             CAST(COUNT(avg_rating_1_10) AS DECIMAL(12,0))), 2)
+            AS DECIMAL(4,2)) AS avg_rating_1_10
+FROM {source} GROUP BY day
+"""
+
+KPI_OPS_EXCEPTIONS_VIEW = """
+SELECT * FROM (
+  SELECT day, truck_id, truck_name, avg_speed_kmh, idle_minutes, fuel_gallons,
+         avg_fridge_temp_c, maint_cost,
+         coalesce(avg_fridge_temp_c > {fridge}, false) AS flag_fridge_warm,
+         coalesce(idle_minutes > {idle}, false) AS flag_excess_idle,
+         coalesce(maint_cost > {maint}, false) AS flag_high_maint_cost
+  FROM {source})
+WHERE flag_fridge_warm OR flag_excess_idle OR flag_high_maint_cost
+"""
