@@ -8,8 +8,6 @@ falls back to a shuffle join that adaptive execution can still convert.
 
 from __future__ import annotations
 
-from weakref import WeakKeyDictionary
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +15,19 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-_SMALL: WeakKeyDictionary = WeakKeyDictionary()
+_SMALL: dict[tuple[int, int], bool] = {}
 
 
 def is_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """Whether ``dim`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``.
 
-    The answer is remembered per DataFrame, so a plan that joins the same
-    dimension several times checks it once.
+    The answer is remembered per logical plan (its semantic hash), so jobs
+    that join the same dimension many times check it once per process.
     """
-    key = _SMALL.get(dim)
-    if key is None or key[0] != max_rows:
-        key = (max_rows, dim.limit(max_rows + 1).count() <= max_rows)
-        _SMALL[dim] = key
-    return key[1]
+    key = (dim.semanticHash(), max_rows)
+    if key not in _SMALL:
+        _SMALL[key] = dim.limit(max_rows + 1).count() <= max_rows
+    return _SMALL[key]
 
 
 def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
