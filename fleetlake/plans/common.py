@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import gold
+from fleetlake.operators.layout import spread
 from fleetlake.operators.telemetry import silver_batch
 from fleetlake.session import job_folder, prepare_session
 from fleetlake.sources.tables import read_table
@@ -14,19 +15,6 @@ AS_OF = "2026-12-31"
 LOOKBACK_DAYS = 90
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy parsing at least one partition per core.
-
-    A large log arrives in many file splits and is left as it is.  A small
-    one can sit in a single Parquet row group, which Spark reads in one task;
-    only then is it spread round-robin over the default parallelism.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class Inputs:
     """The tables of one folder, read lazily with the session prepared."""
 
