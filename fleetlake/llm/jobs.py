@@ -11,10 +11,10 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fleetlake.llm import decontaminate, exact_dedup, language_id, near_dedup, piece_codec, pseudonyms, toxicity
+from fleetlake.llm import decontaminate, exact_dedup, language_id, lm_score, near_dedup, piece_codec, pseudonyms, toxicity
 from fleetlake.llm import token_counts as counts
 
-PIECES = "piece_bpe_32k.model"
+PIECES, RANKS = "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"
 #: Set your own secret key; whoever has it can turn pseudonyms back.
 PSEUDONYM_KEY = b"fleetlake"
 
@@ -86,6 +86,14 @@ def encoded(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     return texts.select(F.col("id.id").alias("doc_id"), "id.tokens", F.size("id.tokens").cast("long").alias("n_tokens"), "text")
 
 
+def lm_scores(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Log-probability of each document under models trained on nine tenths of them."""
+    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS)
+    found = lm_score.lm_scores(_table(spark, folder, "documents"), F.coalesce(_fold(10) != 0, F.lit(True)), ranks)
+    held_out = F.coalesce(_fold(10) == 0, F.lit(False)).alias("held_out")
+    return found.withColumnRenamed("id", "doc_id").select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near copies that each document belongs to, named after the document that stands for it."""
     found = near_dedup.near_copies(_table(spark, folder, "documents"))
