@@ -16,8 +16,10 @@ import numpy as np
 WINDOW = 32
 STEP = WINDOW // 2
 WIDTH, HIDDEN, LISTS = 24, 64, 96
-#: Blocks of ``STEP`` ids that are scored together.
-BATCH = 512
+#: Blocks of ``STEP`` ids that are scored together; their arrays fit a processor's cache.
+BATCH = 128
+#: Larger logits count as this much, which keeps their exponentials finite.
+HIGHEST = 60.0
 
 
 @dataclass
@@ -122,8 +124,10 @@ class Scorer:
     def __init__(self, model: Attention):
         w = self.weights = model.weights
         self.start = model.start
-        self.lists = np.ascontiguousarray(_softmax(w["lists"]).T)
+        self.prior = np.exp(w["choice"])
+        self.lists = np.ascontiguousarray(_softmax(w["lists"]).T) * self.prior
         self.parts = {k: w["ids"] @ w[k] for k in ("query", "key", "value", "own")}
+        self.parts["own"] = self.parts["own"] + w["hidden"]
         self.parts["query"] = self.parts["query"] * np.float32(WIDTH**-0.5)
         away = np.arange(STEP, WINDOW)[:, None] - np.arange(WINDOW)
         self.bias = np.where(away < 0, np.float32(-1e9), w["distance"][np.maximum(away, 0)])
@@ -160,18 +164,16 @@ class Scorer:
         scores = self.parts["query"][own] @ self.parts["key"][window].transpose(0, 2, 1)
         scores += self.bias
         scores[fresh, :, :STEP] = -1e9
-        scores -= scores.max(axis=-1, keepdims=True)
+        np.minimum(scores, HIGHEST, out=scores)
         np.exp(scores, out=scores)
         seen = scores @ self.parts["value"][window]
         seen /= scores.sum(axis=-1, keepdims=True)
         hidden = seen.reshape(-1, WIDTH) @ w["seen"]
         hidden += self.parts["own"][own.ravel()]
-        hidden += w["hidden"]
         np.maximum(hidden, 0, out=hidden)
         choice = hidden @ w["out"]
-        choice += w["choice"]
-        choice -= choice.max(axis=-1, keepdims=True)
+        np.minimum(choice, HIGHEST, out=choice)
         np.exp(choice, out=choice)
         real = targets.ravel() >= 0
-        likely = np.einsum("ij,ij->i", choice, self.lists[np.maximum(targets.ravel(), 0)]) / choice.sum(axis=-1)
+        likely = np.einsum("ij,ij->i", choice, self.lists[np.maximum(targets.ravel(), 0)]) / (choice @ self.prior)
         return np.where(real, np.log(np.maximum(likely, 1e-30)), 0).reshape(targets.shape).sum(axis=1, dtype=float)
