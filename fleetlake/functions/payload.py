@@ -24,8 +24,10 @@ EVENT_TYPES = ("SPEED_KMH", "FRIDGE_TEMP_C", "IDLE_MIN", "FUEL_GALLONS", "MAINT_
 
 # ISO 8601 date and time: 'T' or one space, seconds required, up to six
 # fraction digits, an optional Z or +HH:MM / -HH:MM suffix.
-_ISO_TS = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+_ISO_TS = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
+
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def parse_payload(value: Column) -> Column:
@@ -54,21 +56,21 @@ def parse_event_ts(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TS), wall.try_cast("timestamp_ntz"))
 
 
-def numeric_text(text: Column) -> Column:
-    """The value as ``decimal(38,6)`` when it is a JSON number or numeric text, else NULL."""
-    return text.try_cast(DecimalType(38, 6))
+def is_numeric(text: Column) -> Column:
+    """Whether the text is a number, however large or small."""
+    return text.rlike(_NUMBER)
 
 
 def parse_amount(text: Column, strict: bool = False) -> Column:
     """Amount rounded half up to cents.
 
     JSON null (or a missing key) gives NULL.  Other text that is not numeric
-    gives NULL, or fails the job when ``strict``.
+    gives NULL, or fails the job when ``strict``.  Numbers too large for the
+    column give NULL.
     """
-    num = numeric_text(text)
-    amount = F.round(num, 2).try_cast(DecimalType(10, 2))
+    amount = F.round(text.try_cast(DecimalType(38, 18)), 2).try_cast(DecimalType(10, 2))
     if not strict:
         return amount
-    return F.when(text.isNotNull() & num.isNull(),
+    return F.when(~is_numeric(text),
                   F.raise_error(F.concat(F.lit("amount is not numeric: "), text))
                   .cast(DecimalType(10, 2))).otherwise(amount)

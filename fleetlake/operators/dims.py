@@ -1,45 +1,23 @@
-"""Joins against small dimension tables.
+"""Small dimension tables.
 
-A dimension is broadcast only after its row count has been checked against a
-bound.  Trucks and menu items are fixed-size dimensions, but the check keeps a
-mis-sized input from being shipped to every executor; above the bound the join
-falls back to a shuffle join that adaptive execution can still convert.
+Joins carry no broadcast hint: Spark compares a table's bytes with its broadcast
+threshold, and adaptive execution corrects the choice at run time, so a table
+that grows is not sent to every executor.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension broadcast without a shuffle join, in rows.
-BROADCAST_MAX_ROWS = 200_000
+# Largest dimension whose keys are handled as one in-memory list, in rows.
+SMALL_ROWS = 200_000
 
 
-_SMALL: dict[tuple[int, int], bool] = {}
+def is_small(dim: DataFrame, max_rows: int = SMALL_ROWS) -> bool:
+    """Whether ``dim`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return dim.limit(max_rows + 1).count() <= max_rows
 
 
-def is_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``dim`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``.
-
-    The answer is remembered per logical plan (its semantic hash), so jobs
-    that join the same dimension many times check it once per process.
-    """
-    key = (dim.semanticHash(), max_rows)
-    if key not in _SMALL:
-        _SMALL[key] = dim.limit(max_rows + 1).count() <= max_rows
-    return _SMALL[key]
-
-
-def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                      source: DataFrame | None = None) -> DataFrame:
-    """``broadcast(dim)`` when it is small, else ``dim`` unchanged.
-
-    ``source`` is the DataFrame whose size is checked when ``dim`` is a
-    projection of it.
-    """
-    return F.broadcast(dim) if is_small(source if source is not None else dim, max_rows) else dim
-
-
-def truck_names(truck: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """(truck_id, truck_name) of the truck table, broadcast when small."""
-    return checked_broadcast(truck.select("truck_id", "truck_name"), max_rows, source=truck)
+def truck_names(truck: DataFrame) -> DataFrame:
+    """(truck_id, truck_name) of the truck table."""
+    return truck.select("truck_id", "truck_name")

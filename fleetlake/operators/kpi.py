@@ -192,7 +192,7 @@ def truck_nps_windows(reviews: DataFrame, truck: DataFrame, as_of: str | dt.date
 def nps_by_source_daily(reviews: DataFrame, truck: DataFrame) -> DataFrame:
     """Fleet net promoter score per day and normalized review source (trimmed, lower-case)."""
     known = truck_names(truck).select("truck_id")
-    src = F.lower(F.trim(F.col("source")))
+    src = F.lower(F.regexp_replace("source", r"^\s+|\s+\z", ""))
     daily = (reviews.join(known, "truck_id")
              .groupBy(F.to_date("review_ts").alias("review_date"), src.alias("source"))
              .agg(*nps_counts()))

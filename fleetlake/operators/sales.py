@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from fleetlake.functions import exact_ratio, is_live, money_sum, utc_date
-from fleetlake.operators.dims import checked_broadcast, truck_names
+from fleetlake.operators.dims import truck_names
 from fleetlake.operators.gold import revenue_daily
 from fleetlake.operators.pricing import line_amount
 
@@ -66,7 +66,7 @@ def menu_item_sales_daily(items: DataFrame, orders: DataFrame, menu: DataFrame)
         F.count(F.lit(1)).alias("lines"),
         F.sum("qty").cast("bigint").alias("units"),
         money_sum(line_amount(F.col("unit_price"), F.col("qty"))).alias("revenue"))
-    names = checked_broadcast(menu.select("menu_item_id", "item_name"))
+    names = menu.select("menu_item_id", "item_name")
     return daily.join(names, "menu_item_id", "left").select(
         "day", "menu_item_id", "item_name", "lines", "units", "revenue")
 
@@ -102,7 +102,7 @@ def approx_distinct_customers_daily(orders: DataFrame, truck: DataFrame,
 
 def orphan_counts(source: str, facts: DataFrame, truck: DataFrame) -> DataFrame:
     """Facts with a NULL truck, with a truck id the truck table lacks, and those ids."""
-    known = checked_broadcast(truck.select("truck_id").distinct(), source=truck) \
+    known = truck.select("truck_id").distinct() \
         .withColumn("_k", F.lit(True))
     j = facts.select("truck_id").join(known, "truck_id", "left")
     unknown = F.col("truck_id").isNotNull() & F.col("_k").isNull()

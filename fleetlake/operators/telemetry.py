@@ -18,8 +18,7 @@ from fleetlake.functions import (
     parse_event_ts,
     parse_payload,
 )
-from fleetlake.functions.payload import numeric_text
-from fleetlake.operators.dims import checked_broadcast
+from fleetlake.functions.payload import is_numeric
 
 MESSAGE_KEY = ("topic", "partition", "offset")
 
@@ -183,7 +182,7 @@ def telemetry_validate(records: DataFrame, truck: DataFrame) -> DataFrame:
     """
     msgs = distinct_messages(records).withColumn("_p", parse_payload(F.col("value")))
     payload = F.col("_p")
-    known = checked_broadcast(truck.select("truck_id").distinct(), source=truck) \
+    known = truck.select("truck_id").distinct() \
         .withColumn("_known", F.lit(True))
     typed = msgs.select(
         "topic", "partition", "offset", "value",
@@ -201,7 +200,7 @@ def telemetry_validate(records: DataFrame, truck: DataFrame) -> DataFrame:
         F.when(obj & F.col("_ts").isNull(), F.lit("bad_event_ts")),
         F.when(obj & ~F.coalesce(F.col("_type").isin(*EVENT_TYPES), F.lit(False)),
                F.lit("unknown_event_type")),
-        F.when(obj & F.col("_amount_text").isNotNull() & numeric_text(F.col("_amount_text")).isNull(),
+        F.when(obj & ~is_numeric(F.col("_amount_text")),
                F.lit("bad_amount")),
         F.when(obj & F.col("_amount_text").isNull(), F.lit("no_amount")),
     )

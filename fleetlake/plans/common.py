@@ -49,9 +49,11 @@ class Inputs:
 
     def scorecard(self, as_of: str = AS_OF, days: int = LOOKBACK_DAYS,
                   presence: bool = False) -> DataFrame:
+        """The scorecard over stored daily tables, so its date filter reads small Parquet tables."""
         build = gold.scorecard_with_presence if presence else gold.exec_scorecard
-        return build(self.revenue_daily(), self.ops_daily(), self.nps_daily(), self.truck(),
-                     as_of, days)
+        daily = [self.stored(rows, f"scorecard/{name}") for name, rows in (
+            ("revenue", self.revenue_daily()), ("ops", self.ops_daily()), ("nps", self.nps_daily()))]
+        return build(*daily, self.truck(), as_of, days)
 
     def work(self, job: str) -> str:
         return job_folder(self.spark, job)

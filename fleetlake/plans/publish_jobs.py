@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.functions import utc_date
 from fleetlake.operators import gold, kpi, pricing, refresh
 from fleetlake.operators import generate as gen
 from fleetlake.operators.governance import CUSTOMER_SAFE_VIEW, REVIEW_SAFE_VIEW
 from fleetlake.operators.governance import CUSTOMER_SAFE_COLUMNS, REVIEW_SAFE_COLUMNS
+from fleetlake.operators.telemetry import silver_batch
 from fleetlake.plans.common import AS_OF, LOOKBACK_DAYS, Inputs
 from fleetlake.plans.stream_jobs import DATABASE, _publish_layers, run_telemetry_layers
 from fleetlake.session import checkpoint_root
@@ -110,28 +112,65 @@ def refresh_incremental(spark: SparkSession, folder: str, batches: int = 3) -> D
     revenue_daily over the fully applied replica.
     """
     inp = Inputs(spark, folder)
-    checkpoint_root(spark)
-    root = inp.work("refresh_incremental")
-    name = f"{DATABASE}.revenue_daily_incremental"
-    ensure_database(spark, DATABASE)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    snapshot = inp.table("order_header")
-    changes = inp.table("order_changes")
-    refresh.create_revenue_table(spark, name, f"{root}/revenue_daily", snapshot, inp.truck())
-    lo, hi = changes.agg(F.min("change_seq"), F.max("change_seq")).first()
-    replica_now = snapshot.select(*[c for c in snapshot.columns])
-    if lo is not None:
-        step = (hi - lo) // batches + 1
-        for b in range(batches):
-            b_lo, b_hi = lo + b * step, lo + (b + 1) * step - 1
-            batch = changes.where(F.col("change_seq").between(b_lo, b_hi))
-            so_far = changes.where(F.col("change_seq") <= b_hi)
-            replica_now = refresh.apply_changes_to_revenue(
-                spark, name, snapshot, so_far, replica_now, batch, inp.truck())
+    name = _revenue_refreshed(inp, inp.work("refresh_incremental"), "revenue_daily_incremental", batches)
     return spark.table(name).select("sales_date", "truck_id", "truck_name", "orders_cnt",
                                     "revenue", "avg_order_value")
 
 
+def _start_table(inp: Inputs, root: str, table: str, rows: DataFrame) -> str:
+    name = f"{DATABASE}.{table}"
+    ensure_database(inp.spark, DATABASE)
+    inp.spark.sql(f"DROP TABLE IF EXISTS {name}")
+    refresh.create_daily_table(inp.spark, name, f"{root}/{table}", rows)
+    return name
+
+
+def _revenue_refreshed(inp: Inputs, root: str, table: str, batches: int) -> str:
+    """Name of a revenue table that went through all order changes, batch by batch."""
+    inp.spark.sparkContext.setCheckpointDir(checkpoint_root(inp.spark))
+    snapshot, changes = inp.table("order_header"), inp.table("order_changes")
+    name = _start_table(inp, root, table, gold.revenue_daily(snapshot, inp.truck()))
+    lo, hi = changes.agg(F.min("change_seq"), F.max("change_seq")).first()
+    step = (hi - lo) // batches + 1 if lo is not None else 0
+    for start in range(lo, hi + 1, step) if step else ():
+        seq = F.col("change_seq")
+        refresh.refresh_revenue(inp.spark, name, snapshot, changes.where(seq < start),
+                                changes.where(seq.between(start, start + step - 1)), inp.truck())
+    return name
+
+
+def gold_refresh_incremental(spark: SparkSession, folder: str, cut: str = "2026-12-01 00:00:00",
+                             as_of: str = AS_OF, batches: int = 1) -> DataFrame:
+    """Bring all three daily tables up to date after late facts, then rebuild the scorecard.
+
+    The tables start from the order snapshot and from the reviews and messages
+    before ``cut``.  Then come the order changes and everything else, and only
+    the days they touch are computed again, from all facts of those days.
+    """
+    inp = Inputs(spark, folder)
+    root = inp.work("gold_refresh_incremental")
+    revenue = _revenue_refreshed(inp, root, "revenue_daily_refreshed", batches)
+
+    reviews = inp.table("review", "truck_id", "review_ts", "rating")
+    early = F.coalesce(F.col("review_ts") < F.lit(cut).cast("timestamp"), F.lit(False))
+    nps = _start_table(inp, root, "nps_daily_refreshed", gold.nps_daily(reviews.where(early), inp.truck()))
+    day = utc_date(F.col("review_ts"))
+    days = refresh.days_of(reviews.where(~early), day).checkpoint()
+    refresh.rewrite_days(spark, nps, gold.nps_daily(refresh.on_days(reviews, day, days), inp.truck()), days)
+
+    records = inp.records()
+    early = F.coalesce(F.col("timestamp") < F.lit(cut).cast("timestamp"), F.lit(False))
+    ops = _start_table(inp, root, "ops_daily_refreshed", gold.ops_daily(silver_batch(records.where(early)), inp.truck()))
+    day = F.to_date("event_ts")
+    days = refresh.days_of(silver_batch(records.where(~early)), day).checkpoint()
+    refresh.rewrite_days(spark, ops, gold.ops_daily(refresh.on_days(silver_batch(records), day, days), inp.truck()), days)
+
+    card = gold.exec_scorecard(spark.table(revenue), spark.table(ops), spark.table(nps), inp.truck(), as_of)
+    card.write.mode("overwrite").parquet(f"{root}/exec_scorecard")
+    register_table(spark, f"{DATABASE}.exec_scorecard_refreshed", f"{root}/exec_scorecard")
+    return spark.read.parquet(f"{root}/exec_scorecard").select(*gold.SCORECARD_COLUMNS)
+
+
 def governed_catalog(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """Publish the telemetry tables, KPI views and governed views with tags; read the tags back."""
     inp = Inputs(spark, folder)

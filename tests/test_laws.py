@@ -66,7 +66,7 @@ def test_ops_daily_stream_equals_batch(spark, sf001):
         tstream.run_to_end(upserts.ops_daily_stream(
             tstream.read_lake_stream(spark, lake, max_files_per_trigger=2), truck, target,
             f"{root}/cp_ops", f"{root}/work", NOW))
-    got = spark.read.parquet(target).select(*gold.ops_daily(tstream.read_lake(spark, lake), truck).columns)
+    got = upserts.read_ops_daily(spark, target).select(*gold.ops_daily(tstream.read_lake(spark, lake), truck).columns)
     want = gold.ops_daily(telemetry.silver_batch(read_table(spark, sf001, "telemetry_records")), truck)
     assert spark_rows(got) == spark_rows(want)
 
