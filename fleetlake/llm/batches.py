@@ -6,8 +6,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+#: Rows that Spark sends to Python at once. Its default of 10,000 would hold gigabytes of long texts.
+BATCH_ROWS = 500
+
+
+def in_batches(rows: DataFrame, size: int = BATCH_ROWS) -> DataFrame:
+    """``rows`` as they are, in a session that passes ``size`` of them to Python at once."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(size))
+    return rows
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -16,6 +16,8 @@ from hashlib import sha256
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from fleetlake.llm.batches import in_batches
+
 Template = Callable[[list[dict[str, str]]], str]
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -113,7 +115,7 @@ def format_conversations(
 
     kind = rows.select("id").limit(0).toArrow().schema.field(0).type
     schema = T.StructType([rows.schema["id"]]).add("text", T.StringType()).add("turns", T.ArrayType(_TURN)).add("rewrites", T.ArrayType(T.IntegerType()))
-    return rows.mapInArrow(run, schema)
+    return in_batches(rows).mapInArrow(run, schema)
 
 
 def read_back(formatted: DataFrame, loss_role: str = "assistant") -> DataFrame:
@@ -141,4 +143,4 @@ def read_back(formatted: DataFrame, loss_role: str = "assistant") -> DataFrame:
 
     schema = T.StructType([formatted.schema["id"]]).add("n_turns", T.LongType()).add("turns_sha256", T.StringType())
     schema = schema.add("loss_chars", T.LongType()).add("loss_sha256", T.StringType()).add("formatted_chars", T.LongType())
-    return formatted.select("id", "text", "turns").mapInArrow(run, schema)
+    return in_batches(formatted.select("id", "text", "turns")).mapInArrow(run, schema)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from fleetlake.llm.batches import slices, sums, text_bytes
+from fleetlake.llm.batches import in_batches, slices, sums, text_bytes
 from fleetlake.llm.words import LOWER, Words, find_words, mix
 
 WINDOW_WORDS = 10
@@ -183,9 +183,9 @@ def benchmark_overlap(
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
         shared = spark.sparkContext.broadcast(build_patterns(part.toArrow(), window))
-        found = found.mapInArrow(lambda batches, shared=shared: _search(shared.value)(batches), carried)
+        found = in_batches(found).mapInArrow(lambda batches, shared=shared: _search(shared.value)(batches), carried)
     counted = T.StructType([identity]).add("n_words", number).add("n_hit", number).add(names)
-    return found.select("id", "n_words", "spans", "items").mapInArrow(_counted, counted)
+    return in_batches(found.select("id", "n_words", "spans", "items")).mapInArrow(_counted, counted)
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", window: int = WINDOW_WORDS, block_chars: int = BLOCK_CHARS) -> DataFrame:

@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from fleetlake.llm.batches import slices
+from fleetlake.llm.batches import in_batches, slices
 from fleetlake.llm.grams import gram_hashes, gram_ranges, spaced_letters
 
 SIZES = (3, 4)
@@ -82,7 +82,7 @@ def train(texts: DataFrame, text_column: str = "text", lang_column: str = "lang"
     share = min(1.0, training_texts / max(1, rows.count()))
     drawn = F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(share * 1_000_000)
     rows = rows.where(drawn).select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
-    counts = rows.mapInArrow(_count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = in_batches(rows).mapInArrow(_count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts = counts.persist()
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     grams = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= F.col("total") * LEAST_SHARE)
@@ -131,4 +131,4 @@ def languages(docs: DataFrame, filters: Filters, id_column: str = "doc_id", text
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string()), pa.array(scores)], ["id", "lang", "score"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, T.StructType([rows.schema["id"]]).add("lang", T.StringType()).add("score", T.DoubleType()))
+    return in_batches(rows).mapInArrow(run, T.StructType([rows.schema["id"]]).add("lang", T.StringType()).add("score", T.DoubleType()))

@@ -16,7 +16,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from fleetlake.llm.attention import Attention, Scorer, new_model, train
-from fleetlake.llm.batches import slices, sums, text_bytes
+from fleetlake.llm.batches import in_batches, slices, sums, text_bytes
 from fleetlake.llm.stored import stored
 from fleetlake.llm.words import LOWER, NOT_BLANK, Words, find_words
 
@@ -135,7 +135,7 @@ def lm_scores(docs: DataFrame, training: Column, ranks_file: str, id_column: str
     """
     spark = docs.sparkSession
     learned = docs.where(training).select(F.col(text_column).alias("text"), F.col(id_column).alias("id"))
-    counts = learned.select("text").mapInArrow(_count(ranks_file), "word boolean, key bigint, n bigint")
+    counts = in_batches(learned.select("text"), 2500).mapInArrow(_count(ranks_file), "word boolean, key bigint, n bigint")
     counts = stored(counts.groupBy("word", "key").agg(F.sum("n").alias("n")), "lm-counts")
     words = counts.where("word").select("key", "n")
     subwords = Subwords(ranks_file)
@@ -162,7 +162,7 @@ def lm_scores(docs: DataFrame, training: Column, ranks_file: str, id_column: str
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = T.StructType([rows.schema["id"]]).add("n_tokens", T.LongType()).add("score", T.DoubleType())
     schema = schema.add("base", T.DoubleType()).add("known", T.LongType()).add("others", T.ArrayType(T.LongType()))
-    scored = rows.mapInArrow(_score(ranks_file, shared, denominator), schema)
+    scored = in_batches(rows, 2500).mapInArrow(_score(ranks_file, shared, denominator), schema)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "lm-scores")
 
     rest = scored.select("row", F.explode("others").alias("key")).join(words.where(F.col("n") < least), "key", "left")

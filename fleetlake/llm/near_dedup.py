@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from fleetlake.llm.batches import slices, text_bytes
+from fleetlake.llm.batches import in_batches, slices, text_bytes
 from fleetlake.llm.components import components
 from fleetlake.llm.stored import stamp, stored, without_dropped
 from fleetlake.llm.words import find_words, mix, shingles
@@ -142,7 +142,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """
     rows = docs.select(F.col(id_column).alias("id"), stamp(F.col(text_column)).alias("stamp"), F.col(text_column).alias("text"))
     schema = T.StructType([rows.schema["id"]]).add("stamp", T.LongType()).add("content", T.LongType()).add("shingles", T.BinaryType())
-    signed = rows.mapInArrow(_signed, schema.add("bands", T.ArrayType(T.LongType())))
+    signed = in_batches(rows).mapInArrow(_signed, schema.add("bands", T.ArrayType(T.LongType())))
     signed = stored(signed.withColumn("row", F.monotonically_increasing_id()), "near-signatures")
 
     worded = signed.where(F.size("bands") > 0)
@@ -153,7 +153,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     held = texts.select("text", "shingles")
     full = pairs.join(held.select(F.col("text").alias("a"), F.col("shingles").alias("left")), "a")
     full = full.join(held.select(F.col("text").alias("b"), F.col("shingles").alias("right")), "b").select("a", "b", "left", "right")
-    roots = components(full.mapInArrow(_verified(least), "a bigint, b bigint"))
+    roots = components(in_batches(full).mapInArrow(_verified(least), "a bigint, b bigint"))
 
     named = chosen.join(roots, F.col("text") == F.col("node"), "left").select("same", F.coalesce("root", "text").alias("class"))
     placed = signed.select("id", "stamp", "row", F.when(F.size("bands") > 0, F.col("content")).alias("content"))

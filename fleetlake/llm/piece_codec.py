@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from fleetlake.llm.batches import slices
+from fleetlake.llm.batches import in_batches, slices
 from fleetlake.llm.unigram import MARK, Vocabulary, load_vocabulary, marked_words
 
 #: Words whose ids a task remembers; the memory is emptied when full.
@@ -83,7 +83,7 @@ def encode(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_col
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, ids)], ["id", "tokens"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, T.StructType([rows.schema["id"]]).add("tokens", T.ArrayType(T.IntegerType())))
+    return in_batches(rows).mapInArrow(run, T.StructType([rows.schema["id"]]).add("tokens", T.ArrayType(T.IntegerType())))
 
 
 def decode(encoded: DataFrame, model_file: str, id_column: str = "id", tokens_column: str = "tokens", ranked: bool = True) -> DataFrame:
@@ -96,4 +96,4 @@ def decode(encoded: DataFrame, model_file: str, id_column: str = "id", tokens_co
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["id", "text"])
 
     rows = encoded.select(F.col(id_column).alias("id"), F.col(tokens_column).alias("tokens"))
-    return rows.mapInArrow(run, T.StructType([rows.schema["id"]]).add("text", T.StringType()))
+    return in_batches(rows).mapInArrow(run, T.StructType([rows.schema["id"]]).add("text", T.StringType()))

@@ -18,7 +18,7 @@ from hashlib import blake2b
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from fleetlake.llm.batches import slices
+from fleetlake.llm.batches import in_batches, slices
 
 ROUNDS = 8
 _FIRST_DAY, _DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
@@ -193,4 +193,4 @@ def pseudonymise(docs: DataFrame, key: bytes, id_column: str = "doc_id", text_co
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     found = T.StructType().add("kind", T.StringType()).add("start", T.IntegerType()).add("end", T.IntegerType())
-    return rows.mapInArrow(run, T.StructType([rows.schema["id"]]).add("text", T.StringType()).add("found", T.ArrayType(found)))
+    return in_batches(rows).mapInArrow(run, T.StructType([rows.schema["id"]]).add("text", T.StringType()).add("found", T.ArrayType(found)))

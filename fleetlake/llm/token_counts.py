@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from fleetlake.llm.batches import slices
+from fleetlake.llm.batches import in_batches, slices
 from fleetlake.llm.unigram import Vocabulary, load_vocabulary, marked_words
 
 #: Words whose counts a task remembers; the memory is emptied when full.
@@ -73,4 +73,4 @@ def token_counts(docs: DataFrame, model_file: str, id_column: str = "doc_id", te
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_chars", "n_tokens"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, T.StructType([rows.schema["id"]]).add("n_chars", T.LongType()).add("n_tokens", T.LongType()))
+    return in_batches(rows).mapInArrow(run, T.StructType([rows.schema["id"]]).add("n_chars", T.LongType()).add("n_tokens", T.LongType()))

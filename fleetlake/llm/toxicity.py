@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from fleetlake.llm.batches import slices
+from fleetlake.llm.batches import in_batches, slices
 from fleetlake.llm.grams import distinct, gram_hashes, gram_ranges, spaced_letters
 
 SIZES = (3, 4, 5, 6)
@@ -137,7 +137,7 @@ def train(docs: DataFrame, labels: DataFrame, text_column: str = "text", label_c
     drawn = drawn.groupBy("labelled").agg(F.max("label").alias("label"))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     rows = rows.join(F.broadcast(drawn), F.col("id") == F.col("labelled")).select("text", "label")
-    counts = rows.mapInArrow(_count, "part int, counts binary, clean bigint, toxic bigint")
+    counts = in_batches(rows).mapInArrow(_count, "part int, counts binary, clean bigint, toxic bigint")
     features = counts.groupBy("part").applyInPandas(_add_parts, "hash bigint, ratio double").toPandas()
     slots = np.zeros(1 << HASH_BITS, np.int32)
     slots[features["hash"]] = np.arange(1, len(features) + 1)
@@ -149,7 +149,7 @@ def train(docs: DataFrame, labels: DataFrame, text_column: str = "text", label_c
             found = pa.ListArray.from_arrays(offsets, feature.astype(np.int32) - 1)
             yield pa.RecordBatch.from_arrays([batch.column(1), found], ["label", "features"])
 
-    examples = rows.mapInArrow(featured, "label int, features array<int>").toArrow()
+    examples = in_batches(rows).mapInArrow(featured, "label int, features array<int>").toArrow()
     if len(set(examples.column(0).to_pylist())) < 2:
         return Classifier(slots, np.zeros(len(features)), -np.inf)
     return Classifier(slots, *_fit(examples, features["ratio"].to_numpy()))
@@ -177,7 +177,7 @@ def toxicity(docs: DataFrame, model: Classifier, id_column: str = "doc_id", text
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["id", "score"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, T.StructType([rows.schema["id"]]).add("score", T.DoubleType()))
+    return in_batches(rows).mapInArrow(run, T.StructType([rows.schema["id"]]).add("score", T.DoubleType()))
 
 
 def without_toxic(docs: DataFrame, model: Classifier, text_column: str = "text", reject_from: float = REJECT_FROM) -> DataFrame:
