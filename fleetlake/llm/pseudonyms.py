@@ -29,8 +29,8 @@ _NUMBERS = re.compile(
       (?P<address>\d{1,3}(?:\.\d{1,3}){3})(?![\w-]|\.\d)
     | (?P<date>\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w-]|\.\d)
     | (?P<social>\d{3}-\d\d-\d{4})(?![\w-]|\.\d)
-    | (?P<phone>\+\d{1,3}[ -]?(?:\(\d{2,4}\)|\d{2,4})(?:[ -]?\d{2,4}){2,3})(?![\w-]|\.\d)
-    | (?P<card>\d(?:[ -]?\d){12,18})(?![\w-]|\.\d)
+    | (?P<phone>\+\d{1,3}[ -]?(?:\(\d{2,4}\)|\d{2,4})[ -]?\d{3,4}[ -]?\d{3,4}|\+\d\d[ ]\d(?:[ ]\d\d){4})(?![\w-]|\.\d)
+    | (?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-]|\.\d)
     | (?P<iban>[A-Z]{2}\d\d(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)(?!\w)
     )""",
     re.ASCII | re.VERBOSE,
