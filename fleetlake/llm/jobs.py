@@ -81,9 +81,8 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None =
 
 def encoded(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """``doc_id``, ``tokens``, ``n_tokens`` and the decoded ``text`` of each row of ``docs``."""
-    tokens = piece_codec.encode(docs, _pieces(tokenizers)).select(F.struct("id", "tokens").alias("row"), "tokens")
-    texts = piece_codec.decode(tokens, _pieces(tokenizers), "row")
-    return texts.select(F.col("id.id").alias("doc_id"), "id.tokens", F.size("id.tokens").cast("long").alias("n_tokens"), "text")
+    found = piece_codec.encode(docs, _pieces(tokenizers), decoded=True)
+    return found.select(F.col("id").alias("doc_id"), "tokens", F.size("tokens").cast("long").alias("n_tokens"), "text")
 
 
 def lm_scores(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

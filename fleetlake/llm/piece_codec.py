@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from fleetlake.llm.batches import in_batches, slices
 from fleetlake.llm.unigram import MARK, Vocabulary, load_vocabulary, marked_words
 
-#: Words whose ids a task remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 300_000
+#: Words whose ids a task remembers; when there are more, only those of the latest slice stay.
+REMEMBERED_WORDS = 150_000
 
 
 def encode_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, tuple[int, ...]]:
@@ -57,13 +57,12 @@ def encode_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, tupl
 
 def decode_ids(ids: Iterable[int], vocabulary: Vocabulary) -> str:
     """The text of token ids; bytes that are no valid UTF-8 become replacement characters."""
-    spelled = {piece: bytes([b]) for b, piece in enumerate(vocabulary.byte_ids)}
-    data = b"".join(spelled.get(i) or vocabulary.names[i].encode() for i in ids)
+    data = b"".join(map(vocabulary.spellings.__getitem__, ids))
     return data.decode(errors="replace").replace(MARK, " ")[1:]
 
 
-def encode(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text", ranked: bool = True) -> DataFrame:
-    """One row per document: ``id`` and ``tokens``, an array of ids.
+def encode(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text", ranked: bool = True, decoded: bool = False) -> DataFrame:
+    """One row per document: ``id`` and ``tokens``, an array of ids; with ``decoded`` also the ``text`` they decode to.
 
     NULL and empty texts have no tokens. Repeated rows each give a row; other
     columns are ignored. ``model_file`` must be readable where tasks run.
@@ -72,18 +71,24 @@ def encode(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_col
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(model_file, ranked)
         known: dict[str, tuple[int, ...]] = {}
+        used: set[str] = set()
         for batch in slices(batches, 1):
             texts = [marked_words(x or "") for x in batch.column(1).to_pylist()]
             if len(known) > REMEMBERED_WORDS:
-                known = {}
-            known |= encode_words(set(chain.from_iterable(texts)) - known.keys(), vocabulary)
+                known = {x: known[x] for x in used}
+            used = set(chain.from_iterable(texts))
+            known |= encode_words(used - known.keys(), vocabulary)
             rows = [list(chain.from_iterable(map(known.__getitem__, words))) for words in texts]
             offsets = np.concatenate(([0], np.cumsum([len(x) for x in rows]))).astype(np.int32)
             ids = np.fromiter(chain.from_iterable(rows), np.int32, offsets[-1])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, ids)], ["id", "tokens"])
+            columns = [batch.column(0), pa.ListArray.from_arrays(offsets, ids)]
+            if decoded:
+                columns.append(pa.array([decode_ids(x, vocabulary) for x in rows], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, ["id", "tokens", "text"][: len(columns)])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return in_batches(rows).mapInArrow(run, T.StructType([rows.schema["id"]]).add("tokens", T.ArrayType(T.IntegerType())))
+    schema = T.StructType([rows.schema["id"]]).add("tokens", T.ArrayType(T.IntegerType()))
+    return in_batches(rows).mapInArrow(run, schema.add("text", T.StringType()) if decoded else schema)
 
 
 def decode(encoded: DataFrame, model_file: str, id_column: str = "id", tokens_column: str = "tokens", ranked: bool = True) -> DataFrame:

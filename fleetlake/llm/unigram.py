@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import sentencepiece
@@ -45,6 +45,14 @@ class Vocabulary:
             node[""] = found
         return root
 
+    @cached_property
+    def spellings(self) -> list[bytes]:
+        """UTF-8 bytes that each id stands for."""
+        out = [x.encode() for x in self.names]
+        for byte, i in enumerate(self.byte_ids):
+            out[i] = bytes([byte])
+        return out
+
     @cached_property
     def unknown_score(self) -> float:
         return min(score for _, score in self.pieces.values()) - UNKNOWN_PENALTY
@@ -63,6 +71,7 @@ class Vocabulary:
         return [self.byte_ids[b] for b in char.encode()] if self.byte_ids else [self.unknown_id]
 
 
+@lru_cache(2)  # tasks of one process share it
 def load_vocabulary(model_file: str, ranked: bool = True) -> Vocabulary:
     """Read the pieces of a model file; ``ranked`` if its scores are merge ranks rather than log-probabilities."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
