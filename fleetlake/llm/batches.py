@@ -43,6 +43,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: int, size: int = SLICE_BYT
             stop = min(max(stop, start + 1), batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # the process goes on to other tasks
 
 
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -107,8 +107,11 @@ def _occurrences(words: Words, p: Patterns) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([none, *places]), np.concatenate([none, *numbers])
 
 
-def _search(patterns: list[Patterns]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One pass: adds the hit word ranges and item ids found by ``patterns`` to those of earlier passes."""
+def _search(patterns: list[Patterns], last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One pass: adds the hit word ranges and item ids found by ``patterns`` to those of earlier passes.
+
+    The ``last`` pass returns the number of hit words in place of texts and ranges.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
@@ -127,25 +130,25 @@ def _search(patterns: list[Patterns]) -> Callable[[Iterator[pa.RecordBatch]], It
                         spans[row] += [first, first + p.length]
                     if p.items[number] is not None:
                         items[row].add(p.items[number])
-            columns = [batch.column(0), batch.column(1), pa.array(np.diff(words.offsets), pa.int64())]
-            columns += [pa.array(spans, pa.list_(pa.int64())), pa.array([sorted(x) for x in items], pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "text", "n_words", "spans", "items"])
+            counts = pa.array(np.diff(words.offsets), pa.int64())
+            named = pa.array([sorted(x) for x in items], pa.list_(pa.string()))
+            if last:
+                hits = pa.array([_covered(x) for x in spans], pa.int64())
+                yield pa.RecordBatch.from_arrays([batch.column(0), counts, hits, named], ["id", "n_words", "n_hit", "items"])
+            else:
+                columns = [batch.column(0), batch.column(1), counts, pa.array(spans, pa.list_(pa.int64())), named]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "text", "n_words", "spans", "items"])
 
     return run
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hit words of each text: overlapping ranges count once."""
-    for batch in batches:
-        hits = []
-        for spans in batch.column(2).to_pylist():
-            count = reached = 0
-            for first, last in sorted(zip(spans[::2], spans[1::2])):
-                count += max(0, last - max(first, reached))
-                reached = max(reached, last)
-            hits.append(count)
-        columns = [batch.column(0), batch.column(1), pa.array(hits, pa.int64()), batch.column(3)]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "n_hit", "items"])
+def _covered(spans: list[int]) -> int:
+    """Words in ranges given as first and past-the-last word in turn; overlaps count once."""
+    count = reached = 0
+    for first, last in sorted(zip(spans[::2], spans[1::2])):
+        count += max(0, last - max(first, reached))
+        reached = max(reached, last)
+    return count
 
 
 def benchmark_overlap(
@@ -179,13 +182,15 @@ def benchmark_overlap(
     number, ranges = T.LongType(), T.ArrayType(T.LongType())
     names = T.StructField("items", T.ArrayType(T.StringType()))
     carried = T.StructType([identity]).add("text", T.StringType()).add("n_words", number).add("spans", ranges).add(names)
+    counted = T.StructType([identity]).add("n_words", number).add("n_hit", number).add(names)
     found = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).selectExpr("id", "text", *empty)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
         shared = spark.sparkContext.broadcast(build_patterns(part.toArrow(), window))
-        found = in_batches(found).mapInArrow(lambda batches, shared=shared: _search(shared.value)(batches), carried)
-    counted = T.StructType([identity]).add("n_words", number).add("n_hit", number).add(names)
-    return in_batches(found.select("id", "n_words", "spans", "items")).mapInArrow(_counted, counted)
+        last = block == blocks - 1
+        search = lambda batches, shared=shared, last=last: _search(shared.value, last)(batches)
+        found = in_batches(found).mapInArrow(search, counted if last else carried)
+    return found
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", window: int = WINDOW_WORDS, block_chars: int = BLOCK_CHARS) -> DataFrame:
