@@ -25,8 +25,12 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 25 bands of 5 slots miss a pair of similarity 0.8 once in 20,000 times.
 BANDS, BAND_SLOTS = 25, 5
-#: Texts of a band bucket up to this size are all compared with each other, those of a larger one with two leaders.
+#: Texts of a band bucket up to this size are all compared at once, those of a larger one with two leaders first.
 SMALL_BUCKET = 8
+#: One bit is kept of each slot. Of texts of similarity 0.8, one pair in 50,000 differs in more of them.
+DIFFERENT_BITS = 28
+#: Texts outside a bucket's main class that one task compares with the bucket.
+BLOCK_TEXTS = 1000
 
 
 def weighted(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,7 +66,7 @@ def signatures(text: np.ndarray, elements: np.ndarray, weights: np.ndarray, text
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles, content hash and band keys of each text."""
+    """Shingles, content hash, band keys and slot bits of each text."""
     for batch in slices(batches, 2):
         words = find_words(*text_bytes(batch.column(2)))
         hashes, first = shingles(words, SHINGLE_WORDS)
@@ -71,6 +75,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.tile(np.arange(BANDS, dtype=np.uint64), (batch.num_rows, 1))
         for k in range(BAND_SLOTS):
             keys = mix(keys * np.uint64(0x100000001B3) + signed[:, k::BAND_SLOTS])
+        bits = np.packbits((signed & np.uint64(1)).astype(np.uint8), axis=1)
+        bits = np.pad(bits, ((0, 0), (0, 16 - bits.shape[1]))).view(np.int64)
         full = np.diff(first) > 0
         sizes = np.where(full, BANDS, 0)
         bands = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), keys[full].ravel().view(np.int64))
@@ -79,7 +85,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.concatenate(([0], np.cumsum(mix(hashes), dtype=np.uint64)))
         content = (total[first[1:]] - total[first[:-1]]).view(np.int64)
         columns = [batch.column(0), batch.column(1), pa.array(content), pa.array([x.tobytes() for x in parts], pa.binary()), bands]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "stamp", "content", "shingles", "bands"])
+        columns += [pa.array(bits[:, 0]), pa.array(bits[:, 1])]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "stamp", "content", "shingles", "bands", "bits", "more_bits"])
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -104,12 +111,15 @@ def _verified(least: float):
     return run
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of texts (``a``, ``b``) to compare, from those that share a band key."""
+def _buckets(texts: DataFrame) -> DataFrame:
+    """``text``, ``key`` and ``n`` for each band key that ``n`` texts share."""
     bands = texts.select("text", F.explode("bands").alias("key"))
     buckets = bands.groupBy(F.col("key").alias("bucket")).agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(bands.join(buckets, F.col("key") == F.col("bucket")).select("text", "key", "n"), "near-buckets")
+    return bands.join(buckets, F.col("key") == F.col("bucket")).select("text", "key", "n")
 
+
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of texts: all of each small bucket, and those with a leader of a large one."""
     small = shared.where(F.col("n") <= SMALL_BUCKET).groupBy("key").agg(F.sort_array(F.collect_list("text")).alias("texts"))
     small = small.select(F.explode("texts").alias("a"), "texts").select("a", F.explode("texts").alias("b")).where("a < b")
 
@@ -124,6 +134,36 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return pairs.distinct()
 
 
+def _unsettled(shared: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of texts that share a large bucket, aren't in one class yet and agree in most slots.
+
+    Texts outside the largest class of a bucket meet all others there, in blocks.
+    """
+    large = shared.where(F.col("n") > SMALL_BUCKET).join(roots, F.col("text") == F.col("node"), "left")
+    large = large.select("text", "key", F.coalesce("root", "text").alias("class"))
+    classes = large.groupBy(F.col("key").alias("bucket"), "class").agg(F.count("*").alias("n"))
+    mixed = classes.groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+    blocks = F.ceil((F.col("n") - F.col("main.n")) / BLOCK_TEXTS).alias("blocks")
+    members = large.join(mixed, F.col("key") == F.col("bucket")).select("text", "key", "class", F.col("main.class").alias("main"), blocks)
+    bits = texts.select(F.col("text").alias("same"), "bits", "more_bits")
+    members = stored(members.join(bits, F.col("text") == F.col("same")).drop("same"), "near-unsettled")
+
+    outside = members.where("class <> main").withColumn("block", F.pmod(F.xxhash64("text"), "blocks")).alias("x")
+    others = members.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).alias("y")
+    differ = F.expr("bit_count(x.bits ^ y.bits) + bit_count(x.more_bits ^ y.more_bits)")
+    once = F.expr("x.class <> y.class AND (y.class = y.main OR x.text < y.text)")
+    same = (F.col("x.key") == F.col("y.key")) & (F.col("x.block") == F.col("y.block"))
+    pairs = others.join(outside, same & once & (differ <= DIFFERENT_BITS))
+    return pairs.select(F.least("x.text", "y.text").alias("a"), F.greatest("x.text", "y.text").alias("b")).distinct()
+
+
+def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Those of the pairs whose shingles are similar enough."""
+    full = pairs.join(texts.select(F.col("text").alias("a"), F.col("shingles").alias("left")), "a")
+    full = full.join(texts.select(F.col("text").alias("b"), F.col("shingles").alias("right")), "b").select("a", "b", "left", "right")
+    return in_batches(full).mapInArrow(_verified(least), "a bigint, b bigint")
+
+
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: float = SIMILARITY) -> DataFrame:
     """One row per document: ``id``, ``class_id``, ``class_size``, ``kept`` and ``stamp``.
 
@@ -136,24 +176,25 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     hashes the text as it is. Other columns are ignored.
 
     Texts with equal shingles count once in the search. In a bucket of more than
-    ``SMALL_BUCKET`` different texts each is compared with two leaders, the one
-    with the most company in all its buckets and one drawn at random, so the work
-    grows with the number of texts and not with its square.
+    ``SMALL_BUCKET`` different texts each is first compared with two leaders, the
+    one with the most company in all its buckets and one drawn at random. That
+    joins most copies; then only texts still in different classes are compared.
     """
     rows = docs.select(F.col(id_column).alias("id"), stamp(F.col(text_column)).alias("stamp"), F.col(text_column).alias("text"))
     schema = T.StructType([rows.schema["id"]]).add("stamp", T.LongType()).add("content", T.LongType()).add("shingles", T.BinaryType())
-    signed = in_batches(rows).mapInArrow(_signed, schema.add("bands", T.ArrayType(T.LongType())))
+    schema = schema.add("bands", T.ArrayType(T.LongType())).add("bits", T.LongType()).add("more_bits", T.LongType())
+    signed = in_batches(rows).mapInArrow(_signed, schema)
     signed = stored(signed.withColumn("row", F.monotonically_increasing_id()), "near-signatures")
 
     worded = signed.where(F.size("bands") > 0)
     chosen = worded.groupBy(F.col("content").alias("same")).agg(F.min("row").alias("text"))
     chosen = stored(chosen, "near-texts")
     texts = worded.join(chosen, (F.col("content") == F.col("same")) & (F.col("row") == F.col("text")))
-    pairs = stored(_candidates(texts.select("text", "bands")), "near-pairs")
-    held = texts.select("text", "shingles")
-    full = pairs.join(held.select(F.col("text").alias("a"), F.col("shingles").alias("left")), "a")
-    full = full.join(held.select(F.col("text").alias("b"), F.col("shingles").alias("right")), "b").select("a", "b", "left", "right")
-    roots = components(in_batches(full).mapInArrow(_verified(least), "a bigint, b bigint"))
+    shared = stored(_buckets(texts), "near-buckets")
+    roots = components(_links(stored(_candidates(shared), "near-pairs"), texts, least))
+    later = stored(_links(stored(_unsettled(shared, roots, texts), "near-pairs"), texts, least), "near-links")
+    if not later.isEmpty():
+        roots = components(later.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     named = chosen.join(roots, F.col("text") == F.col("node"), "left").select("same", F.coalesce("root", "text").alias("class"))
     placed = signed.select("id", "stamp", "row", F.when(F.size("bands") > 0, F.col("content")).alias("content"))

@@ -143,6 +143,19 @@ def test_near_copies_link_what_brute_force_links(spark):
     assert near_dedup.near_copies(docs.limit(0)).count() == 0
 
 
+def test_near_copies_among_many_texts_with_a_common_passage(spark):
+    draw = random.Random(6)
+    passage, texts = sentence(draw, 260), []
+    for _ in range(60):
+        own = sentence(draw, 100).split()
+        for place in (10, 50, 90):  # each differs from the next in a few words of its own
+            own[place] = "changed"
+            texts.append(f"{passage} {' '.join(own)}")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.id: r.class_id for r in near_dedup.near_copies(rows).collect()}
+    assert found == {i: i - i % 3 for i in range(len(texts))}
+
+
 def test_signatures_estimate_probability_jaccard():
     a, b = np.arange(1, 41, dtype=np.uint32), np.arange(11, 51, dtype=np.uint32)
     weights = np.arange(40) % 3 + 1
