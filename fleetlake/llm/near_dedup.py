@@ -27,10 +27,8 @@ SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 25, 5
 #: Texts of a band bucket up to this size are all compared at once, those of a larger one with two leaders first.
 SMALL_BUCKET = 8
-#: One bit is kept of each slot. Of texts of similarity 0.8, one pair in 50,000 differs in more of them.
-DIFFERENT_BITS = 28
-#: Texts outside a bucket's main class that one task compares with the bucket.
-BLOCK_TEXTS = 1000
+#: Shingles of a large bucket that are compared with as many others at a time, in bytes.
+BLOCK_BYTES = 1 << 20
 
 
 def weighted(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,7 +64,7 @@ def signatures(text: np.ndarray, elements: np.ndarray, weights: np.ndarray, text
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles, content hash, band keys and slot bits of each text."""
+    """Shingles, content hash and band keys of each text."""
     for batch in slices(batches, 2):
         words = find_words(*text_bytes(batch.column(2)))
         hashes, first = shingles(words, SHINGLE_WORDS)
@@ -75,8 +73,6 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.tile(np.arange(BANDS, dtype=np.uint64), (batch.num_rows, 1))
         for k in range(BAND_SLOTS):
             keys = mix(keys * np.uint64(0x100000001B3) + signed[:, k::BAND_SLOTS])
-        bits = np.packbits((signed & np.uint64(1)).astype(np.uint8), axis=1)
-        bits = np.pad(bits, ((0, 0), (0, 16 - bits.shape[1]))).view(np.int64)
         full = np.diff(first) > 0
         sizes = np.where(full, BANDS, 0)
         bands = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), keys[full].ravel().view(np.int64))
@@ -85,8 +81,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.concatenate(([0], np.cumsum(mix(hashes), dtype=np.uint64)))
         content = (total[first[1:]] - total[first[:-1]]).view(np.int64)
         columns = [batch.column(0), batch.column(1), pa.array(content), pa.array([x.tobytes() for x in parts], pa.binary()), bands]
-        columns += [pa.array(bits[:, 0]), pa.array(bits[:, 1])]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "stamp", "content", "shingles", "bands", "bits", "more_bits"])
+        yield pa.RecordBatch.from_arrays(columns, ["id", "stamp", "content", "shingles", "bands"])
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -112,10 +107,10 @@ def _verified(least: float):
 
 
 def _buckets(texts: DataFrame) -> DataFrame:
-    """``text``, ``key`` and ``n`` for each band key that ``n`` texts share."""
-    bands = texts.select("text", F.explode("bands").alias("key"))
+    """``text``, its ``bytes`` of shingles, ``key`` and ``n`` for each band key that ``n`` texts share."""
+    bands = texts.select("text", F.length("shingles").alias("bytes"), F.explode("bands").alias("key"))
     buckets = bands.groupBy(F.col("key").alias("bucket")).agg(F.count("*").alias("n")).where("n > 1")
-    return bands.join(buckets, F.col("key") == F.col("bucket")).select("text", "key", "n")
+    return bands.join(buckets, F.col("key") == F.col("bucket")).select("text", "bytes", "key", "n")
 
 
 def _candidates(shared: DataFrame) -> DataFrame:
@@ -134,27 +129,71 @@ def _candidates(shared: DataFrame) -> DataFrame:
     return pairs.distinct()
 
 
-def _unsettled(shared: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of texts that share a large bucket, aren't in one class yet and agree in most slots.
+def _linked(least: float):
+    def run(block: pa.Table) -> pa.Table:
+        """Links between the outside texts of a block and its other texts, where no earlier band has both.
+
+        The share of each text that the other lacks bounds their similarity;
+        only pairs that it leaves open are compared exactly.
+        """
+        outside = block.column("outside").to_numpy()
+        text, group, main = (block.column(x).to_numpy() for x in ("text", "class", "main"))
+        bands = np.array(block.column("bands").to_pylist(), np.int64)
+        parts = [np.frombuffer(x, np.uint32) for x in block.column("shingles").to_pylist()]
+        links, others = [], np.flatnonzero(~outside)
+        if len(others) and outside.any():
+            earlier = bands[:, : np.flatnonzero(bands[0] == block.column("key")[0].as_py())[0]]
+            sizes = np.array([len(parts[i]) for i in others])
+            known, codes = np.unique(np.concatenate([parts[i] for i in others]), return_inverse=True)
+            owner = np.repeat(np.arange(len(others)), sizes)
+            new = np.flatnonzero(np.concatenate(([True], (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1]))))
+            codes, counts, first = codes[new], np.diff(np.append(new, len(codes))), np.searchsorted(owner[new], np.arange(len(others)))
+        for i in np.flatnonzero(outside) if len(others) else ():
+            open_pairs = (group[others] != group[i]) & ((group[others] == main[i]) | (text[others] > text[i]))
+            open_pairs &= ~(earlier[others] == earlier[i]).any(axis=1)
+            if not open_pairs.any():
+                continue
+            elements, weights = np.unique(parts[i], return_counts=True)
+            at = np.minimum(np.searchsorted(known, elements), len(known) - 1)
+            held = np.zeros(len(known), np.int64)
+            held[at[known[at] == elements]] = weights[known[at] == elements]
+            shared = held[codes]
+            mine = np.maximum(np.add.reduceat(shared, first), 1e-9)
+            theirs = np.maximum(np.add.reduceat(counts * (shared > 0), first), 1e-9)
+            open_pairs &= len(parts[i]) / mine + sizes / theirs - 1 <= 1 / least + 1e-9
+            links += [(text[i], text[k]) for k in others[open_pairs] if similarity(parts[i], parts[k]) >= least]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    Texts outside the largest class of a bucket meet all others there, in blocks.
+    return run
+
+
+def _later_links(shared: DataFrame, roots: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links (``a``, ``b``) between texts that share a large bucket but aren't in one class yet.
+
+    Texts outside the largest class of a bucket meet all others there, block by block.
     """
     large = shared.where(F.col("n") > SMALL_BUCKET).join(roots, F.col("text") == F.col("node"), "left")
-    large = large.select("text", "key", F.coalesce("root", "text").alias("class"))
-    classes = large.groupBy(F.col("key").alias("bucket"), "class").agg(F.count("*").alias("n"))
-    mixed = classes.groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
-    blocks = F.ceil((F.col("n") - F.col("main.n")) / BLOCK_TEXTS).alias("blocks")
-    members = large.join(mixed, F.col("key") == F.col("bucket")).select("text", "key", "class", F.col("main.class").alias("main"), blocks)
-    bits = texts.select(F.col("text").alias("same"), "bits", "more_bits")
-    members = stored(members.join(bits, F.col("text") == F.col("same")).drop("same"), "near-unsettled")
-
-    outside = members.where("class <> main").withColumn("block", F.pmod(F.xxhash64("text"), "blocks")).alias("x")
-    others = members.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).alias("y")
-    differ = F.expr("bit_count(x.bits ^ y.bits) + bit_count(x.more_bits ^ y.more_bits)")
-    once = F.expr("x.class <> y.class AND (y.class = y.main OR x.text < y.text)")
-    same = (F.col("x.key") == F.col("y.key")) & (F.col("x.block") == F.col("y.block"))
-    pairs = others.join(outside, same & once & (differ <= DIFFERENT_BITS))
-    return pairs.select(F.least("x.text", "y.text").alias("a"), F.greatest("x.text", "y.text").alias("b")).distinct()
+    large = large.select("text", "key", "bytes", F.coalesce("root", "text").alias("class"))
+    classes = large.groupBy(F.col("key").alias("bucket"), "class").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    mixed = classes.groupBy("bucket").agg(
+        F.max(F.struct("n", "class", "bytes")).alias("most"), F.count("*").alias("classes"), F.sum("bytes").alias("bytes")
+    )
+    blocks = lambda size: F.ceil(size / BLOCK_BYTES)
+    mixed = mixed.where("classes > 1").select(
+        "bucket", F.col("most.class").alias("main"), blocks(F.col("bytes") - F.col("most.bytes")).alias("rows"), blocks(F.col("bytes")).alias("columns")
+    )
+    members = stored(large.join(mixed, F.col("key") == F.col("bucket")).drop("bucket", "bytes"), "near-unsettled")
+
+    def dealt(rows: DataFrame, outside: bool, own: str, across: str) -> DataFrame:
+        """Each text in its own block of one side, once for each block of the other."""
+        rows = rows.withColumn("own", F.pmod(F.xxhash64("text"), own) + 1).withColumn("across", F.explode(F.sequence(F.lit(1).cast("long"), across)))
+        places = ("own", "across") if outside else ("across", "own")
+        return rows.select("text", "key", "class", "main", F.lit(outside).alias("outside"), *(F.col(x).alias(y) for x, y in zip(places, "xy")))
+
+    both = dealt(members.where("class <> main"), True, "rows", "columns").unionByName(dealt(members, False, "columns", "rows"))
+    full = both.join(texts.select(F.col("text").alias("same"), "bands", "shingles"), F.col("text") == F.col("same")).drop("same")
+    return full.groupBy("key", "x", "y").applyInArrow(_linked(least), "a bigint, b bigint")
 
 
 def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -182,7 +221,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """
     rows = docs.select(F.col(id_column).alias("id"), stamp(F.col(text_column)).alias("stamp"), F.col(text_column).alias("text"))
     schema = T.StructType([rows.schema["id"]]).add("stamp", T.LongType()).add("content", T.LongType()).add("shingles", T.BinaryType())
-    schema = schema.add("bands", T.ArrayType(T.LongType())).add("bits", T.LongType()).add("more_bits", T.LongType())
+    schema = schema.add("bands", T.ArrayType(T.LongType()))
     signed = in_batches(rows).mapInArrow(_signed, schema)
     signed = stored(signed.withColumn("row", F.monotonically_increasing_id()), "near-signatures")
 
@@ -192,7 +231,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     texts = worded.join(chosen, (F.col("content") == F.col("same")) & (F.col("row") == F.col("text")))
     shared = stored(_buckets(texts), "near-buckets")
     roots = components(_links(stored(_candidates(shared), "near-pairs"), texts, least))
-    later = stored(_links(stored(_unsettled(shared, roots, texts), "near-pairs"), texts, least), "near-links")
+    later = stored(_later_links(shared, roots, texts, least), "near-links")
     if not later.isEmpty():
         roots = components(later.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
