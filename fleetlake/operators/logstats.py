@@ -21,11 +21,14 @@ OFFSET_BLOCK = 1 << 20
 
 
 def topic_tail(records: DataFrame, n: int = 1) -> DataFrame:
-    """The ``n`` highest-offset messages of every topic partition, each message once."""
+    """The ``n`` highest-offset messages of every topic partition, each message once.
+
+    Repeats are removed after ranking, so each task sends on only its own
+    highest offsets.
+    """
     w = Window.partitionBy("topic", "partition").orderBy(F.desc("offset"))
-    msgs = distinct_messages(records)
-    return (msgs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
-            .select("topic", "partition", "offset", "timestamp", "key", "value"))
+    top = records.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= n)
+    return distinct_messages(top.drop("_r")).select("topic", "partition", "offset", "timestamp", "key", "value")
 
 
 def topic_search(records: DataFrame, pattern: str = "2026-09-15T18:0",
@@ -63,9 +66,10 @@ def topic_partition_stats(records: DataFrame) -> DataFrame:
 def topic_redelivery_report(records: DataFrame) -> DataFrame:
     """Per topic partition: reads beyond a message's first, and payloads produced again.
 
-    Values compare as exact text; a NULL value counts as one distinct value.
+    Values compare by their SHA-256, which keeps the text itself out of the
+    shuffles; a NULL value counts as one distinct value.
     """
-    m = _per_message(records)
+    m = _per_message(records.withColumn("value", F.unhex(F.sha2("value", 256))))
     by_value = m.groupBy("topic", "partition", "value").agg(
         F.sum("_reads").alias("_reads"), F.count(F.lit(1)).alias("_msgs"))
     out = by_value.groupBy("topic", "partition").agg(

@@ -85,19 +85,18 @@ def order_mix_daily(orders: DataFrame) -> DataFrame:
                     .alias("share"))
 
 
-def approx_distinct_customers_daily(orders: DataFrame, truck: DataFrame,
-                                    rsd: float = 0.01) -> DataFrame:
-    """Per (day, truck): the exact order count and an approximate distinct customer count.
+def approx_distinct_customers_daily(orders: DataFrame, truck: DataFrame) -> DataFrame:
+    """Per (day, truck): the order count and the number of distinct customers.
 
-    ``approx_count_distinct`` is a HyperLogLog++ sketch merged map-side; at a
-    relative error of 1 % it stays within the 5 % band, and it is exact for
-    small counts.  It never exceeds the order count.
+    A truck has few orders a day, so grouping by customer first takes less
+    memory than a sketch for each truck and day, and the count is exact.
     """
-    daily = orders.groupBy(utc_date(F.col("order_ts")).alias("day"), "truck_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).alias("_c"))
+    by_customer = orders.groupBy(utc_date(F.col("order_ts")).alias("day"), "truck_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    daily = by_customer.groupBy("day", "truck_id").agg(
+        F.sum("_n").alias("orders"), F.count("customer_id").alias("customers"))
     return daily.join(truck_names(truck).select("truck_id"), "truck_id").select(
-        "day", "truck_id", "orders", F.least(F.col("_c"), F.col("orders")).alias("customers"))
+        "day", "truck_id", "orders", "customers")
 
 
 def orphan_counts(source: str, facts: DataFrame, truck: DataFrame) -> DataFrame:

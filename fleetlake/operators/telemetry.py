@@ -178,9 +178,10 @@ def telemetry_validate(records: DataFrame, truck: DataFrame) -> DataFrame:
     Reasons: bad_json (not a JSON object; no other reason then), no_truck,
     unknown_truck, bad_event_ts, unknown_event_type, bad_amount (present but
     not numeric) and no_amount (missing or JSON null).  A clean message gives
-    no row.  The truck list is a small dimension and is broadcast.
+    no row.  Repeated reads are removed last, so only broken messages are
+    shuffled.
     """
-    msgs = distinct_messages(records).withColumn("_p", parse_payload(F.col("value")))
+    msgs = records.withColumn("_p", parse_payload(F.col("value")))
     payload = F.col("_p")
     known = truck.select("truck_id").distinct() \
         .withColumn("_known", F.lit(True))
@@ -204,25 +205,26 @@ def telemetry_validate(records: DataFrame, truck: DataFrame) -> DataFrame:
                F.lit("bad_amount")),
         F.when(obj & F.col("_amount_text").isNull(), F.lit("no_amount")),
     )
-    return (typed.select("topic", "partition", "offset", "value",
-                         F.explode(F.array_compact(reasons)).alias("reason"))
-            .select("topic", "partition", "offset", "reason", "value"))
+    broken = typed.select("topic", "partition", "offset", "value",
+                          F.explode(F.array_compact(reasons)).alias("reason"))
+    return distinct_messages(broken).select("topic", "partition", "offset", "reason", "value")
 
 
 def payload_key_profile(records: DataFrame) -> DataFrame:
     """Top-level payload keys per topic: messages with the key, JSON nulls, and whether typing reads it.
 
     Only distinct messages whose value parses as a JSON object count; nested
-    keys do not.
+    keys do not.  Messages shrink to their key names before repeated reads are
+    removed, so no payload is shuffled.
     """
-    msgs = distinct_messages(records).select("topic", parse_payload(F.col("value")).alias("p"))
-    fields = msgs.where(_is_object(F.col("p"))).select(
-        "topic",
-        F.explode(F.variant_get(F.col("p"), "$", "map<string,variant>")).alias("key_name", "v"),
-    )
-    return (fields.groupBy("topic", "key_name")
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 F.count_if(F.is_variant_null(F.col("v"))).alias("null_values"))
+    objects = records.select(*MESSAGE_KEY, parse_payload(F.col("value")).alias("p")).where(_is_object(F.col("p")))
+    fields = F.variant_get(F.col("p"), "$", "map<string,variant>")
+    named = distinct_messages(objects.select(
+        *MESSAGE_KEY, F.map_keys(fields).alias("key_name"),
+        F.transform(F.map_values(fields), F.is_variant_null).alias("is_null")))
+    return (named.select("topic", F.inline(F.arrays_zip("key_name", "is_null")))
+            .groupBy("topic", "key_name")
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if("is_null").alias("null_values"))
             .withColumn("accepted", F.col("key_name").isin(*ACCEPTED_KEYS)))
 
 

@@ -11,7 +11,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.operators import gold, kpi, pricing, replica, telemetry
+from fleetlake.operators import gold, kpi, logstats, pricing, replica, sales, telemetry
 from fleetlake.operators.logstats import offset_gaps
 from fleetlake.sources.tables import RECORD_SCHEMA, TABLE_SCHEMAS
 
@@ -238,3 +238,43 @@ def test_offset_gaps_across_blocks(spark):
     for block in (2, 4, 1 << 20):
         got = sorted((r.gap_start, r.gap_end, r.missing) for r in offset_gaps(rec, block).collect())
         assert got == want
+
+
+def test_validation_names_every_broken_rule_once_per_message(spark):
+    rows = records(spark, [
+        '{"EVENT_TS":"2026-09-15T18:00:00Z","TRUCK_ID":"a","EVENT_TYPE":"SPEED_KMH","AMOUNT":1e40}',
+        '{"EVENT_TS":"soon","TRUCK_ID":"b","EVENT_TYPE":"speed_kmh","AMOUNT":"x"}',
+        '{"EVENT_TS":"2026-09-15T18:00:00Z","EVENT_TYPE":"IDLE_MIN","AMOUNT":null}',
+        '{"cut', "[]", None,
+    ])
+    truck = spark.createDataFrame([("a",)], "truck_id string")
+    found = telemetry.telemetry_validate(rows.unionByName(rows), truck).collect()
+    assert sorted((r.offset, r.reason) for r in found) == [
+        (1, "bad_amount"), (1, "bad_event_ts"), (1, "unknown_event_type"), (1, "unknown_truck"),
+        (2, "no_amount"), (2, "no_truck"), (3, "bad_json"), (4, "bad_json"), (5, "bad_json"),
+    ]
+
+
+def test_key_profile_counts_messages_and_nulls(spark):
+    rows = records(spark, ['{"AMOUNT":null,"GPS":{"lat":1}}', '{"AMOUNT":2}', '["AMOUNT"]', "{}", None])
+    found = telemetry.payload_key_profile(rows.unionByName(rows)).collect()
+    assert {(r.key_name, r.messages, r.null_values, r.accepted) for r in found} == {
+        ("AMOUNT", 2, 1, True), ("GPS", 1, 0, False),
+    }
+
+
+def test_topic_tail_and_redeliveries(spark):
+    rows = records(spark, ["a", "b", "b", None, None])
+    both = rows.unionByName(rows.where("offset >= 3"))
+    assert sorted(r.offset for r in logstats.topic_tail(both, 2).collect()) == [3, 4]
+    r = logstats.topic_redelivery_report(both).first()
+    assert (r.records, r.messages, r.redelivered, r.repeated_payloads) == (7, 5, 2, 2)
+
+
+def test_customers_are_counted_once_a_day_and_guests_never(spark):
+    orders = spark.createDataFrame(
+        [("t", c, TS) for c in ("x", "x", "y", None)] + [("t", None, TS + dt.timedelta(days=1)), ("gone", "x", TS)],
+        "truck_id string, customer_id string, order_ts timestamp")
+    truck = spark.createDataFrame([("t", "Truck")], "truck_id string, truck_name string")
+    found = sales.approx_distinct_customers_daily(orders, truck).orderBy("day").collect()
+    assert [(r.truck_id, r.orders, r.customers) for r in found] == [("t", 4, 2), ("t", 1, 0)]
