@@ -100,7 +100,7 @@ def _verified(least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = ([np.frombuffer(x, np.uint32) for x in batch.column(i).to_pylist()] for i in (2, 3))
-            near = pa.array([min(len(x), len(y)) >= 0.2 * max(len(x), len(y)) and similarity(x, y) >= least for x, y in zip(a, b)], pa.bool_())
+            near = pa.array([similarity(x, y) >= least for x, y in zip(a, b)], pa.bool_())
             yield batch.select([0, 1]).filter(near)
 
     return run

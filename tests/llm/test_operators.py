@@ -156,6 +156,12 @@ def test_near_copies_among_many_texts_with_a_common_passage(spark):
     assert found == {i: i - i % 3 for i in range(len(texts))}
 
 
+def test_a_repeated_paragraph_is_a_near_copy_of_the_paragraph(spark):
+    paragraph = " ".join(WORDS[:50])
+    rows = spark.createDataFrame([(0, paragraph), (1, " ".join([paragraph] * 6))], "doc_id long, text string")
+    assert {r.id: r.class_id for r in near_dedup.near_copies(rows).collect()} == {0: 0, 1: 0}
+
+
 def test_signatures_estimate_probability_jaccard():
     a, b = np.arange(1, 41, dtype=np.uint32), np.arange(11, 51, dtype=np.uint32)
     weights = np.arange(40) % 3 + 1
