@@ -25,8 +25,6 @@ START, END = "<|im_start|>", "<|im_end|>"
 CONTROL = (START, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 _CONTROL = re.compile("|".join(rf"(?<={re.escape(x[0])})\\*(?={re.escape(x[1:])})" for x in CONTROL))
 _PROBE = "\ue000"
-#: Earlier turns that are rendered along with a turn; longer conversations are compared in this window.
-CONTEXT_TURNS = 512
 
 _TURN = T.StructType().add("role", T.StringType()).add("start", T.LongType()).add("end", T.LongType()).add("text_start", T.LongType()).add("text_end", T.LongType())
 _ARROW_TURN = pa.struct([("role", pa.string()), *((x, pa.int64()) for x in ("start", "end", "text_start", "text_end"))])
@@ -48,16 +46,20 @@ def marked_turns(turns: list[dict[str, str]]) -> str:
     return "".join(f"{START}{escape(x['role'])}\n{escape(x['content'])}{END}\n" for x in turns)
 
 
-def render(turns: list[dict[str, str]], template: Template, context: int = CONTEXT_TURNS) -> tuple[str, list[dict], list[int]]:
+def render(turns: list[dict[str, str]], template: Template, context: int | None = None) -> tuple[str, list[dict], list[int]]:
     """The formatted conversation, the place of each turn and text in it, and the turns that rewrote history.
 
     A text's place is None if the template does not show it exactly once. When a
     turn rewrites history, the turns before it are placed anew as far as they
     are unchanged, and it starts where the results part.
+
+    ``context`` says how many earlier turns the template looks at or changes when
+    a turn is added. Without it each turn is rendered with all earlier ones, so
+    the work grows with the square of a conversation's length.
     """
     out, places, rewrites = "", [], []
     for i, turn in enumerate(turns):
-        earlier = turns[max(0, i - context) : i]
+        earlier = turns[0 if context is None else max(0, i - context) : i]
         before = template(earlier) if earlier else ""
         after, probed = template([*earlier, turn]), template([*earlier, turn | {"content": _PROBE}])
         shared = len(before)
@@ -95,21 +97,25 @@ def format_conversations(
     turn_column: str = "turn",
     role_column: str = "role",
     text_column: str = "text",
+    context: int | None = None,
 ) -> DataFrame:
     """One row per conversation: ``id``, ``text``, ``turns`` (places of turns and texts) and ``rewrites``.
 
     Turns are ordered by number, NULL first, then by role and text, so ties and
     repeated rows, which all stay, have a fixed order. A NULL role or text is
     empty. Rows without an id form one conversation. Other columns are ignored.
-    Rows arrive sorted, so a task holds one conversation at a time.
+    Rows arrive sorted, so a task holds one conversation at a time. ``context``
+    is that of ``render``; the library's own template needs no earlier turns.
     """
+    if template is marked_turns:
+        context = 0
     named = {"id": id_column, "role": role_column, "text": text_column, "turn": turn_column}
     rows = turns.select(*(F.col(column).alias(name) for name, column in named.items()))
     rows = rows.repartition("id").sortWithinPartitions("id", "turn", "role", "text").drop("turn")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, conversation in _grouped(batches):
-            text, places, rewrites = render(conversation, template)
+            text, places, rewrites = render(conversation, template, context)
             columns = [pa.array([key], kind), pa.array([text]), pa.array([places], pa.list_(_ARROW_TURN)), pa.array([rewrites], pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "text", "turns", "rewrites"])
 

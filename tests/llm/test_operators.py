@@ -235,6 +235,18 @@ def test_chat_format_reads_back_and_detects_rewrites(spark):
     assert text == "[-][two]" and rewrites == [1] and text[places[1]["text_start"] : places[1]["text_end"]] == "two"
 
 
+def test_long_conversations_are_formatted_as_a_whole():
+    def system_last(messages):
+        """Moves the first text into the latest turn."""
+        return "".join(f"[{x['content']}{messages[0]['content'] if x is messages[-1] else ''}]" for x in messages[1:])
+
+    said = [{"role": "user", "content": str(i)} for i in range(600)]  # made up
+    text, places, rewrites = chat_format.render(said, system_last)
+    assert text == system_last(said) and rewrites == list(range(2, 600))
+    own = chat_format.render(said, chat_format.marked_turns, 0)
+    assert own == chat_format.render(said, chat_format.marked_turns) and own[0] == chat_format.marked_turns(said)
+
+
 def test_pseudonyms_keep_format_and_can_be_reversed():
     text = "a.b1@x.example.com +1 (017) 555-7713 4111 1111 1111 1111 10.2.3.4 2024-02-29 12/31/1999 GB82 WEST 1234 5698 7654 32 078-05-1120"
     new, found = pseudonyms.replace_personal(text, b"key")
