@@ -22,7 +22,7 @@ from fleetlake.sources.catalog import (
     register_table,
     tag_map,
 )
-from fleetlake.sources.jdbc import read_snapshot_files
+from fleetlake.sources.jdbc import copy_snapshot_files, snapshot_counts
 from fleetlake.streaming.telemetry import read_lake
 
 SEED = 7
@@ -210,5 +210,5 @@ def governed_catalog(spark: SparkSession, folder: str, as_of: str = AS_OF) -> Da
 
 
 def source_snapshot_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the order, review, customer and truck tables of a source copy together."""
-    return read_snapshot_files(spark, folder)
+    """Copy the order, review, customer and truck tables of a source; count what was written."""
+    return snapshot_counts(copy_snapshot_files(spark, folder))

@@ -9,7 +9,7 @@ driver's transaction stays open until the copies are written, then closes.
 
 This module needs the database's JDBC driver on the classpath and a
 reachable server; it is not exercised by the tests.  The same tables stored
-as Parquet folders are read by ``read_snapshot_files``.
+as Parquet folders are copied by ``copy_snapshot_files``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.sources.tables import read_table
+from fleetlake.session import job_folder
+from fleetlake.sources.tables import table_path
 
 # Key column of each source table; rows are split into buckets by its hash.
 SOURCE_KEYS = {"order_header": "order_id", "review": "review_id",
@@ -61,20 +62,31 @@ def read_snapshot_jdbc(spark: SparkSession, url: str, properties: Mapping[str, s
     return out
 
 
-def read_snapshot_files(spark: SparkSession, folder: str,
-                        tables: Iterable[str] = tuple(SOURCE_KEYS)) -> DataFrame:
-    """Per-table row counts and key counts of a Parquet copy of the source tables.
+def copy_snapshot_files(spark: SparkSession, folder: str,
+                        tables: Iterable[str] = tuple(SOURCE_KEYS)) -> dict[str, DataFrame]:
+    """Copy source tables stored as Parquet, all rows and columns, to a new job folder.
 
-    The four scans are independent and Spark schedules their tasks together
-    in one job through the union.
+    Executors write the copies; the returned DataFrames read them.
     """
-    parts = []
+    root = job_folder(spark, "source_snapshot")
+    out = {}
     for name in tables:
-        key = SOURCE_KEYS[name]
-        df = read_table(spark, folder, name, key)
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows"),
-                            F.count_distinct(key).alias("keys"))
-                     .select(F.lit(name).alias("table_name"), "rows", "keys"))
+        rows = spark.read.parquet(table_path(folder, name))
+        rows.write.parquet(f"{root}/{name}")
+        out[name] = spark.read.schema(rows.schema).parquet(f"{root}/{name}")
+    return out
+
+
+def snapshot_counts(copies: Mapping[str, DataFrame]) -> DataFrame:
+    """Row and key counts of each copied table.
+
+    The scans are independent and Spark schedules their tasks together in one
+    job through the union.
+    """
+    parts = [df.agg(F.count(F.lit(1)).alias("rows"),
+                    F.count_distinct(SOURCE_KEYS[name]).alias("keys"))
+             .select(F.lit(name).alias("table_name"), "rows", "keys")
+             for name, df in copies.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
