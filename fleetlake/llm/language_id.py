@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from fleetlake.llm.batches import in_batches, slices
 from fleetlake.llm.grams import gram_hashes, gram_ranges, spaced_letters
+from fleetlake.llm.samples import drawn_by_label
 
 SIZES = (3, 4)
 SLOT_BITS = 20
-#: Texts with a known language to learn from, about; of more, a part is drawn by hashed id.
+#: Texts with a known language to learn from, about; of more, a part is drawn from the common languages.
 TRAINING_TEXTS = 12_000
 #: An n-gram belongs to a language if it makes up this share of its n-grams, so none has more than 1 / share.
 LEAST_SHARE = 2e-5
@@ -75,13 +76,12 @@ def build_filters(grams: pd.DataFrame) -> Filters:
 def train(texts: DataFrame, text_column: str = "text", lang_column: str = "lang", id_column: str = "doc_id", training_texts: int = TRAINING_TEXTS) -> Filters:
     """Learn from rows with a language; rows without one are ignored.
 
-    Of more than ``training_texts`` such rows about that many are drawn by a
-    hash of their id.
+    Of more than ``training_texts`` such rows about that many are drawn: all of
+    rare languages, and equally many of each other one.
     """
     rows = texts.where(F.col(lang_column).isNotNull())
-    share = min(1.0, training_texts / max(1, rows.count()))
-    drawn = F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(share * 1_000_000)
-    rows = rows.where(drawn).select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
+    rows = rows.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang"), F.col(id_column).alias("id"))
+    rows = drawn_by_label(rows, "lang", training_texts, "id", "text").select("text", "lang")
     counts = in_batches(rows).mapInArrow(_count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts = counts.persist()
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from fleetlake.llm.batches import in_batches, slices
 from fleetlake.llm.grams import distinct, gram_hashes, gram_ranges, spaced_letters
+from fleetlake.llm.samples import drawn_by_label
 
 SIZES = (3, 4, 5, 6)
 #: n-grams are told apart by hashes of this many bits.
 HASH_BITS = 20
 #: Rows the hash range is cut into when counts of tasks are added up.
 PARTS = 64
-#: Labelled texts to learn from, about; of more, a part is drawn by hashed id.
+#: Labelled texts to learn from, about; of more, a part is drawn from the common label.
 TRAINING_TEXTS = 12_000
 #: n-grams with the largest evidence that become features.
 FEATURES = 16_384
@@ -127,14 +128,14 @@ def _fit(examples: pa.Table, ratios: np.ndarray, steps: int = 300) -> tuple[np.n
 def train(docs: DataFrame, labels: DataFrame, text_column: str = "text", label_column: str = "toxic", id_column: str = "doc_id", training_texts: int = TRAINING_TEXTS) -> Classifier:
     """Learn from the texts whose id has the label 0 or 1 in ``labels``; an id with both counts as 1.
 
-    Of more than ``training_texts`` labels about that many are drawn by a hash
-    of their id, so the labels that are sent to every task stay small. Without
+    Of more than ``training_texts`` labelled ids about that many are drawn, so
+    what is sent to every task stays small: all of a rare label, or equally many
+    of both. Without
     texts of both labels every text scores 0.
     """
     marked = labels.where(F.col(label_column).isin(0, 1)).select(F.col(id_column).alias("labelled"), F.col(label_column).cast("int").alias("label"))
-    share = min(1.0, training_texts / max(1, marked.count()))
-    drawn = marked.where(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < int(share * 1_000_000))
-    drawn = drawn.groupBy("labelled").agg(F.max("label").alias("label"))
+    marked = marked.where("labelled is not null").groupBy("labelled").agg(F.max("label").alias("label"))
+    drawn = drawn_by_label(marked, "label", training_texts, "labelled")
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     rows = rows.join(F.broadcast(drawn), F.col("id") == F.col("labelled")).select("text", "label")
     counts = in_batches(rows).mapInArrow(_count, "part int, counts binary, clean bigint, toxic bigint")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from fleetlake.llm import (
-    chat_format, decontaminate, exact_dedup, language_id, lm_score, near_dedup, piece_codec, pseudonyms, token_counts, toxicity, unigram,
+    chat_format, decontaminate, exact_dedup, language_id, lm_score, near_dedup, piece_codec, pseudonyms, samples, token_counts, toxicity, unigram,
 )
 from fleetlake.llm.components import components
 
@@ -99,6 +99,20 @@ def test_toxicity_and_language_on_held_out_texts(spark):
     assert all(r.score < 1e-9 for r in toxicity.toxicity(odd, none).collect())
 
 
+def test_bounded_training_samples_keep_rare_languages_and_labels(spark):
+    draw = random.Random(2)
+    rows = [(i, sentence(draw, 12)[:: -1 if i % 500 == 0 else 1], "ba"[i % 500 == 0], int(i % 500 == 0)) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    filters = language_id.train(docs, training_texts=40)
+    found = {r.id: r.lang for r in language_id.languages(docs, filters).collect()}
+    assert filters.languages == ["a", "b"] and all(found[i] == "a" for i in range(0, 2000, 500))
+    drawn = samples.drawn_by_label(docs, "toxic", 40, "doc_id").groupBy("toxic").count().collect()
+    counts = {r.toxic: r["count"] for r in drawn}
+    assert counts[1] == 4 and 15 < counts[0] < 60
+    scores = {r.id: r.score for r in toxicity.toxicity(docs, toxicity.train(docs, docs, training_texts=40)).collect()}
+    assert all(scores[i] > 0.5 for i in range(0, 2000, 500))
+
+
 def test_exact_copies(spark):
     texts = [*ODD, "Same Text", "same text", "SAME texT", "É", "é", "word"]
     docs = documents(spark, texts)
