@@ -18,8 +18,10 @@ STEP = WINDOW // 2
 WIDTH, HIDDEN, LISTS = 24, 64, 96
 #: Blocks of ``STEP`` ids that are scored together; their arrays fit a processor's cache.
 BATCH = 128
-#: Larger logits count as this much, which keeps their exponentials finite.
-HIGHEST = 60.0
+#: Smaller probabilities count as this much in training, so that their products don't vanish.
+LEAST = np.float32(1e-15)
+#: Windows that a training step learns from, at least, and steps until a learner moves at its full rate.
+LEAST_WINDOWS, WARM_UP = 64, 20
 
 
 @dataclass
@@ -56,66 +58,82 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _totals(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the rows at each place from 0 to ``size``."""
+    order = np.argsort(places, kind="stable")
+    ordered = places[order]
+    first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+    total = np.zeros((size, rows.shape[1]), np.float32)
+    total[ordered[first]] = np.add.reduceat(rows[order], first, axis=0)
+    return total
+
+
 def _gradients(model: Attention, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
     """Mean loss (in nats) and gradients over whole windows."""
     w = model.weights
     n, size = inputs.shape
     away = np.arange(size)[:, None] - np.arange(size)
-    x = w["ids"][inputs]
-    q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
+    x, targets = w["ids"][inputs.ravel()], targets.ravel()
+    windows, flat = lambda y: y.reshape(n, size, -1), lambda y: y.reshape(n * size, -1)
+    q, k, v = (windows(x @ w[name]) for name in ("query", "key", "value"))
     scale = np.float32(WIDTH**-0.5)
     a = _softmax(q @ k.transpose(0, 2, 1) * scale + np.where(away < 0, np.float32(-1e9), w["distance"][np.maximum(away, 0)]))
-    c = a @ v
+    c = flat(a @ v)
     hidden = np.maximum(x @ w["own"] + c @ w["seen"] + w["hidden"], 0)
-    choice = _softmax(hidden @ w["out"] + w["choice"])
-    lists = _softmax(w["lists"])
-    joint = choice * lists.T[targets]
-    total = joint.sum(axis=-1, keepdims=True)
-    share = joint / total
-
-    g, flat = {}, lambda y: y.reshape(-1, y.shape[-1])
-    d_choice = (choice - share) / inputs.size
-    spread = flat(share) / np.float32(inputs.size)
-    hits = np.stack([np.bincount(targets.ravel(), s, lists.shape[1]) for s in spread.T])
-    g["lists"] = spread.sum(axis=0)[:, None] * lists - hits
-    g["out"], g["choice"] = flat(hidden).T @ flat(d_choice), flat(d_choice).sum(axis=0)
+    choice, lists = (np.maximum(_softmax(y), LEAST) for y in (hidden @ w["out"] + w["choice"], w["lists"]))
+    share = np.ascontiguousarray(lists.T)[targets]
+    share *= choice
+    total = np.maximum(share.sum(axis=-1, keepdims=True), np.float32(1e-30))
+    share /= total * np.float32(len(targets))
+
+    g = {"lists": share.sum(axis=0)[:, None] * lists - _totals(targets, share, lists.shape[1]).T}
+    d_choice = choice / np.float32(len(targets)) - share
+    g["out"], g["choice"] = hidden.T @ d_choice, d_choice.sum(axis=0)
     d_hidden = d_choice @ w["out"].T * (hidden > 0)
-    g["own"], g["seen"], g["hidden"] = flat(x).T @ flat(d_hidden), flat(c).T @ flat(d_hidden), flat(d_hidden).sum(axis=0)
-    d_c = d_hidden @ w["seen"].T
+    g["own"], g["seen"], g["hidden"] = x.T @ d_hidden, c.T @ d_hidden, d_hidden.sum(axis=0)
+    d_c = windows(d_hidden @ w["seen"].T)
     d_v, d_a = a.transpose(0, 2, 1) @ d_c, d_c @ v.transpose(0, 2, 1)
     d_s = a * (d_a - (d_a * a).sum(axis=-1, keepdims=True))
     g["distance"] = np.bincount(np.maximum(away, 0).ravel(), d_s.sum(axis=0).ravel(), WINDOW)
     d_q, d_k = d_s @ k * scale, d_s.transpose(0, 2, 1) @ q * scale
     d_x = d_hidden @ w["own"].T
     for name, d in (("query", d_q), ("key", d_k), ("value", d_v)):
-        g[name] = flat(x).T @ flat(d)
-        d_x = d_x + d @ w[name].T
-    g["ids"] = np.stack([np.bincount(inputs.ravel(), d, len(w["ids"])) for d in flat(d_x).T], axis=1)
+        g[name] = x.T @ flat(d)
+        d_x += flat(d) @ w[name].T
+    g["ids"] = _totals(inputs.ravel(), d_x, len(w["ids"]))
     return float(-np.log(total).mean()), g
 
 
-def train(model: Attention, texts: list[np.ndarray], steps: int = 3000, batch: int = 64, rate: float = 0.025, seed: int = 2) -> float:
-    """Adam on random windows of the texts (arrays of ids); returns the mean loss of the last tenth of the steps."""
-    rng = np.random.default_rng(seed)
-    stream = np.concatenate([np.concatenate(([model.start], x)) for x in texts] + [np.full(WINDOW + 1, model.start)])
-    places = np.flatnonzero(stream[1:] != model.start)
-    if not len(places):
-        return 0.0
-    first = {k: np.zeros_like(x) for k, x in model.weights.items()}
-    second = {k: np.zeros_like(x) for k, x in model.weights.items()}
-    losses = []
-    for step in range(1, steps + 1):
-        at = np.minimum(rng.choice(places, batch), len(stream) - WINDOW - 1)[:, None] + np.arange(WINDOW + 1)
-        windows = stream[at]
-        loss, gradients = _gradients(model, windows[:, :-1], np.minimum(windows[:, 1:], model.start - 1))
-        losses.append(loss)
-        now = rate * min(1, step / 100) * (1 - step / (steps + 1))
-        for k, d in gradients.items():
-            first[k] = 0.9 * first[k] + 0.1 * d
-            second[k] = 0.99 * second[k] + 0.01 * d**2
-            move = first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
-            model.weights[k] = (model.weights[k] - now * move).astype(np.float32)
-    return float(np.mean(losses[-max(1, steps // 10) :]))
+class Learner:
+    """Improves a model's weights by Adam, a few windows of ids at a time."""
+
+    def __init__(self, model: Attention, rate: float, seed: int = 2):
+        self.model, self.rate, self.steps = Attention(dict(model.weights)), rate, 0
+        #: In double precision, where squares of small gradients don't become slow subnormal numbers.
+        self.first, self.second = ({k: np.zeros(x.shape) for k, x in model.weights.items()} for _ in range(2))
+        self.rng = np.random.default_rng(seed)
+        #: A step costs time for every entry of the word lists, so it learns from at least as many ids.
+        self.batch = max(LEAST_WINDOWS, model.start // WINDOW)
+
+    def __call__(self, ids: np.ndarray, starts: np.ndarray) -> None:
+        """Learn once from every id of some texts; ``starts`` say where each text starts in ``ids``."""
+        stream = np.insert(ids, starts, self.model.start)
+        windows = -(-(len(stream) - 1) // WINDOW)
+        stream = np.append(stream, np.full(windows * WINDOW + 1 - len(stream), self.model.start))
+        order = self.rng.permutation(windows)
+        for some in np.array_split(order, -(-windows // self.batch)) if windows else ():
+            at = some[:, None] * WINDOW + np.arange(WINDOW + 1)
+            self._step(stream[at[:, :-1]], np.minimum(stream[at[:, 1:]], self.model.start - 1))
+
+    def _step(self, inputs: np.ndarray, targets: np.ndarray) -> None:
+        self.steps += 1
+        now = self.rate * min(1, self.steps / WARM_UP)
+        for k, d in _gradients(self.model, inputs, targets)[1].items():
+            first, second = self.first[k], self.second[k]
+            first += 0.1 * (d - first)
+            second += 0.01 * (np.square(d, dtype=float) - second)
+            move = first / (np.sqrt(second / (1 - 0.99**self.steps)) + 1e-8)
+            self.model.weights[k] = (self.model.weights[k] - now / (1 - 0.9**self.steps) * move).astype(np.float32)
 
 
 class Scorer:
@@ -164,7 +182,7 @@ class Scorer:
         scores = self.parts["query"][own] @ self.parts["key"][window].transpose(0, 2, 1)
         scores += self.bias
         scores[fresh, :, :STEP] = -1e9
-        np.minimum(scores, HIGHEST, out=scores)
+        scores -= scores.max(axis=-1, keepdims=True)
         np.exp(scores, out=scores)
         seen = scores @ self.parts["value"][window]
         seen /= scores.sum(axis=-1, keepdims=True)
@@ -172,7 +190,7 @@ class Scorer:
         hidden += self.parts["own"][own.ravel()]
         np.maximum(hidden, 0, out=hidden)
         choice = hidden @ w["out"]
-        np.minimum(choice, HIGHEST, out=choice)
+        choice -= choice.max(axis=-1, keepdims=True)
         np.exp(choice, out=choice)
         real = targets.ravel() >= 0
         likely = np.einsum("ij,ij->i", choice, self.lists[np.maximum(targets.ravel(), 0)]) / (choice @ self.prior)

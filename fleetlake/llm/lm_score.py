@@ -1,8 +1,10 @@
 """Score texts with a language model trained on the same corpus.
 
-Two passes: the first counts words and subword ids over all training texts; the
-second scores every text with a causal self-attention model over subword ids and,
-for comparison, with smoothed word counts.
+The first pass counts words and subword ids over all training texts. Then a causal
+self-attention model over subword ids learns from all of them in rounds: each task
+improves the weights on its own texts, and the next round starts from their mean.
+The last pass scores every text with this model and, for comparison, with smoothed
+word counts.
 """
 
 from __future__ import annotations
@@ -11,19 +13,25 @@ import base64
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from fleetlake.llm.attention import Attention, Scorer, new_model, train
+from fleetlake.llm.attention import Attention, Learner, Scorer, new_model
 from fleetlake.llm.batches import in_batches, slices, sums, text_bytes
 from fleetlake.llm.stored import stored
 from fleetlake.llm.words import LOWER, NOT_BLANK, Words, find_words
 
 #: A word is one piece to the tokenizer: blanks were the only place to split.
 _WHOLE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Texts that the attention model learns from, about, drawn by hashed id; counts cover all training texts.
-TRAINING_TEXTS = 3000
+#: Rounds of learning. Each takes its own part of the texts, or all of them if the corpus is small.
+ROUNDS = 12
+#: Ids to learn from in all rounds; the texts of a smaller corpus are used repeatedly, up to so many times.
+LEAST_IDS, MOST_REPEATS = 6_000_000, 2 * ROUNDS
+RATE = 0.025
+#: Rows that the weights are cut into when those of all tasks are added up.
+PARTS = 32
 #: Subword ids with entries of their own in the model; rarer ones share one and are told apart by their counts.
 MODEL_IDS = 2047
 #: Words that make up at least this share of the corpus, 250,000 at most, are sent to every task.
@@ -99,6 +107,73 @@ class Model:
         self.attention: Attention = new_model(np.bincount(self.place, ids, MODEL_IDS + 1))
 
 
+def _ended(subwords: Subwords, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, Words]:
+    """Subword ids of texts, each with the end, where each text's ids start, and the words."""
+    words = find_words(data, offsets, NOT_BLANK)
+    ids, starts = subwords.split(data, words)
+    ids = np.insert(ids, starts[words.offsets[1:]], subwords.end)
+    return ids, starts[words.offsets] + np.arange(len(offsets)), words
+
+
+def _encode(subwords_file: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Subword ids of each text, with the end, and the round that learns from it."""
+        subwords, rng = Subwords(subwords_file), np.random.default_rng(0)
+        for batch in slices(batches, 0):
+            ids, bounds = _ended(subwords, *text_bytes(batch.column(0)))[:2]
+            data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids.astype(np.int32))])
+            yield pa.RecordBatch.from_arrays([pa.array(rng.integers(0, ROUNDS, batch.num_rows), pa.int32()), data.cast(pa.binary())], ["round", "ids"])
+
+    return run
+
+
+def _learn(shared, rate: float, repeats: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Weights after learning from a task's texts, times the number of ids, in parts."""
+        model, learner, seen = shared.value, None, 0
+        for batch in batches:
+            texts = [np.frombuffer(x, np.int32) for x in batch.column(0).to_pylist()]
+            learner = learner or Learner(model.attention, rate)
+            ids, sizes = model.place[np.concatenate(texts)], np.array([len(x) for x in texts])
+            for _ in range(repeats):
+                learner(ids, np.cumsum(sizes) - sizes)
+            seen += len(ids)
+        if learner:
+            flat = np.concatenate([x.ravel() for x in learner.model.weights.values()]).astype(float) * seen
+            parts = [x.tobytes() for x in np.array_split(flat, PARTS)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary()), pa.array([seen] * PARTS, pa.int64())], ["part", "weights", "n"])
+
+    return run
+
+
+def _mean_part(key: tuple, groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Mean of a part's weights over all tasks, one row at a time."""
+    total, n = 0.0, 0
+    for rows in groups:
+        for row in rows.itertuples():
+            total, n = total + np.frombuffer(row.weights), n + row.n
+    yield pd.DataFrame({"part": [key[0]], "weights": [(total / n).astype(np.float32).tobytes()]})
+
+
+def train(model: Model, texts: DataFrame, total: int, ranks_file: str) -> None:
+    """Let the attention model learn from all ``texts``, which hold ``total`` ids."""
+    encoded = stored(in_batches(texts).mapInArrow(_encode(ranks_file), "round int, ids binary"), "lm-ids")
+    repeats = min(MOST_REPEATS, -(-LEAST_IDS // max(1, total)))
+    small = repeats >= ROUNDS
+    for k in range(ROUNDS):
+        rows = encoded if small else encoded.where(F.col("round") == k)
+        shared = texts.sparkSession.sparkContext.broadcast(model)
+        learn = _learn(shared, RATE * (1 - k / ROUNDS), -(-repeats // ROUNDS) if small else repeats)
+        learned = in_batches(rows.select("ids")).mapInArrow(learn, "part int, weights binary, n bigint")
+        parts = learned.groupBy("part").applyInPandas(_mean_part, "part int, weights binary").collect()
+        shared.unpersist()
+        if parts:
+            flat, at = np.frombuffer(b"".join(bytes(x["weights"]) for x in sorted(parts)), np.float32), 0
+            for name, old in model.attention.weights.items():
+                model.attention.weights[name] = flat[at : at + old.size].reshape(old.shape)
+                at += old.size
+
+
 def _score(subwords_file: str, shared, denominator: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Attention score, the base score of frequent words, and the hashes of all other words."""
@@ -106,11 +181,7 @@ def _score(subwords_file: str, shared, denominator: float):
         subwords, scorer = Subwords(subwords_file), Scorer(model.attention)
         logs = np.log10((counts + SMOOTHING) / denominator)
         for batch in slices(batches, 1):
-            data, offsets = text_bytes(batch.column(1))
-            words = find_words(data, offsets, NOT_BLANK)
-            ids, starts = subwords.split(data, words)
-            ids = np.insert(ids, starts[words.offsets[1:]], subwords.end)
-            bounds = starts[words.offsets] + np.arange(batch.num_rows + 1)
+            ids, bounds, words = _ended(subwords, *text_bytes(batch.column(1)))
             score = scorer(model.place[ids], bounds) + sums(model.rare[ids], bounds)
             at = np.minimum(np.searchsorted(frequent, words.hashes), len(frequent) - 1)
             known = frequent[at] == words.hashes
@@ -123,7 +194,7 @@ def _score(subwords_file: str, shared, denominator: float):
     return run
 
 
-def lm_scores(docs: DataFrame, training: Column, ranks_file: str, id_column: str = "doc_id", text_column: str = "text", training_texts: int = TRAINING_TEXTS) -> DataFrame:
+def lm_scores(docs: DataFrame, training: Column, ranks_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     Texts are lower-cased (A to Z) and split at ASCII white space; each ends with
@@ -134,12 +205,11 @@ def lm_scores(docs: DataFrame, training: Column, ranks_file: str, id_column: str
     columns are ignored. ``ranks_file`` must be readable where tasks run.
     """
     spark = docs.sparkSession
-    learned = docs.where(training).select(F.col(text_column).alias("text"), F.col(id_column).alias("id"))
-    counts = in_batches(learned.select("text"), 2500).mapInArrow(_count(ranks_file), "word boolean, key bigint, n bigint")
+    learned = docs.where(training).select(F.col(text_column).alias("text"))
+    counts = in_batches(learned, 2500).mapInArrow(_count(ranks_file), "word boolean, key bigint, n bigint")
     counts = stored(counts.groupBy("word", "key").agg(F.sum("n").alias("n")), "lm-counts")
     words = counts.where("word").select("key", "n")
-    subwords = Subwords(ranks_file)
-    ids = np.zeros(subwords.end + 1, np.int64)
+    ids = np.zeros(Subwords(ranks_file).end + 1, np.int64)
     for row in counts.where("not word").collect():  # one row per id of the tokenizer at most
         ids[row["key"]] = row["n"]
     texts = int(ids[-1])
@@ -148,9 +218,7 @@ def lm_scores(docs: DataFrame, training: Column, ranks_file: str, id_column: str
     denominator = tokens + SMOOTHING * (kinds + 1)
 
     model = Model(ids)
-    share = int(min(1.0, training_texts / max(1, texts)) * 1_000_000)
-    sample = learned.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share).select("text").toArrow()
-    train(model.attention, [model.place[x] for x in _encoded(sample.column(0).combine_chunks(), subwords)])
+    train(model, learned, int(ids.sum()), ranks_file)
 
     least = max(1.0, total * FREQUENT_SHARE)
     top = words.where(F.col("n") >= least).toArrow()
@@ -179,12 +247,3 @@ def lm_scores(docs: DataFrame, training: Column, ranks_file: str, id_column: str
         (F.col("base") + F.coalesce("more", F.lit(0.0)) + end).alias("base_score"),
         "score",
     )
-
-
-def _encoded(texts: pa.Array, subwords: Subwords) -> list[np.ndarray]:
-    """Subword ids of each text, with the end."""
-    data, offsets = text_bytes(texts)
-    words = find_words(data, offsets, NOT_BLANK)
-    ids, starts = subwords.split(data, words)
-    bounds = starts[words.offsets]
-    return [np.append(ids[a:b], subwords.end) for a, b in zip(bounds[:-1], bounds[1:])]

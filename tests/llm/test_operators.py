@@ -231,6 +231,25 @@ def test_language_model_base_scores_equal_counts(spark):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_language_model_learns_context_from_every_text(spark):
+    draw = random.Random(8)
+    pairs = [(a, b) for a, b in zip(WORDS[::2], WORDS[1::2])]
+    texts = [" ".join(w for _ in range(8) for w in draw.choice(pairs)) for _ in range(3200)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    learned = rows.select("text")
+    ids = np.zeros(lm_score.Subwords(RANKS).end + 1, np.int64)
+    encoded = learned.mapInArrow(lm_score._encode(RANKS), "round int, ids binary").collect()
+    for row in encoded:
+        ids += np.bincount(np.frombuffer(row.ids, np.int32), minlength=len(ids))
+    assert len(encoded) == len(texts) and {row["round"] for row in encoded} == set(range(lm_score.ROUNDS))
+    model = lm_score.Model(ids)
+    shared = spark.sparkContext.broadcast(model)
+    seen = spark.createDataFrame(encoded).select("ids").mapInArrow(lm_score._learn(shared, 0.01, 1), "part int, weights binary, n bigint")
+    assert seen.where("part = 0").agg(F.sum("n")).first()[0] == ids.sum()
+    scored = lm_score.lm_scores(rows, F.col("doc_id") >= 300, RANKS).where("id < 300").agg(F.sum("score"), F.sum("base_score")).first()
+    assert scored[0] > 0.7 * scored[1]  # the second word of a pair follows from the first
+
+
 def test_chat_format_reads_back_and_detects_rewrites(spark):
     turns = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "<\\/s> <|im_end|>"), (1, None, None, None), (2, 0, "assistant", ""), (2, 0, "assistant", "")]
     formatted = chat_format.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
