@@ -32,8 +32,8 @@ LEAST_IDS, MOST_REPEATS = 6_000_000, 2 * ROUNDS
 RATE = 0.025
 #: Rows that the weights are cut into when those of all tasks are added up.
 PARTS = 32
-#: Subword ids with entries of their own in the model; rarer ones share one and are told apart by their counts.
-MODEL_IDS = 2047
+#: Share of all ids in the corpus whose subwords have entries of their own in the model; rarer ones share one and are told apart by their counts.
+MODEL_SHARE = 0.9999
 #: Words that make up at least this share of the corpus, 250,000 at most, are sent to every task.
 FREQUENT_SHARE = 4e-6
 SMOOTHING = 0.1
@@ -99,12 +99,13 @@ class Model:
 
     def __init__(self, ids: np.ndarray):
         """``ids``: how often each subword id, and last the end of a text, occurs in the corpus."""
-        self.place = np.full(len(ids), MODEL_IDS)
-        top = np.argsort(-ids, kind="stable")[:MODEL_IDS]
-        self.place[top] = np.arange(len(top))
-        rare = np.where(self.place == MODEL_IDS, ids + SMOOTHING, 1)
-        self.rare = np.where(self.place == MODEL_IDS, np.log(rare / rare[self.place == MODEL_IDS].sum()), 0)
-        self.attention: Attention = new_model(np.bincount(self.place, ids, MODEL_IDS + 1))
+        order = np.argsort(-ids, kind="stable")
+        own = min(int(np.searchsorted(np.cumsum(ids[order]), MODEL_SHARE * ids.sum())) + 1, len(ids) - 1)
+        self.place = np.full(len(ids), own)
+        self.place[order[:own]] = np.arange(own)
+        rare = np.where(self.place == own, ids + SMOOTHING, 1)
+        self.rare = np.where(self.place == own, np.log(rare / rare[self.place == own].sum()), 0)
+        self.attention: Attention = new_model(np.bincount(self.place, ids, own + 1))
 
 
 def _ended(subwords: Subwords, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, Words]:

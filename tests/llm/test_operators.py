@@ -250,6 +250,12 @@ def test_language_model_learns_context_from_every_text(spark):
     assert scored[0] > 0.7 * scored[1]  # the second word of a pair follows from the first
 
 
+def test_language_model_tells_nearly_all_ids_of_a_broad_vocabulary_apart():
+    ids = np.concatenate((np.full(20_000, 5), np.ones(10), np.zeros(100))).astype(np.int64)
+    model = lm_score.Model(ids)
+    assert ids[model.place == model.place.max()].sum() <= 1e-4 * ids.sum()
+
+
 def test_chat_format_reads_back_and_detects_rewrites(spark):
     turns = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "<\\/s> <|im_end|>"), (1, None, None, None), (2, 0, "assistant", ""), (2, 0, "assistant", "")]
     formatted = chat_format.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
