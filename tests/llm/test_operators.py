@@ -250,6 +250,14 @@ def test_language_model_learns_context_from_every_text(spark):
     assert scored[0] > 0.7 * scored[1]  # the second word of a pair follows from the first
 
 
+def test_language_model_collects_no_texts_of_rows_without_id(spark, monkeypatch):
+    rows = spark.createDataFrame([(None, sentence(random.Random(i), 9)) for i in range(30)], "doc_id long, text string")
+    collected, collect = [], type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda self: collected.extend(self.columns) or collect(self))
+    assert lm_score.lm_scores(rows, F.lit(True), RANKS).count() == 30
+    assert collected and "text" not in collected
+
+
 def test_language_model_tells_nearly_all_ids_of_a_broad_vocabulary_apart():
     ids = np.concatenate((np.full(20_000, 5), np.ones(10), np.zeros(100))).astype(np.int64)
     model = lm_score.Model(ids)
