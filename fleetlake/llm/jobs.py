@@ -11,10 +11,11 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fleetlake.llm import decontaminate, exact_dedup, language_id, lm_score, near_dedup, piece_codec, pseudonyms, toxicity
+from fleetlake.llm import decontaminate, exact_dedup, language_id, lm_score, near_dedup, packing, piece_codec, pseudonyms, resampling, toxicity
 from fleetlake.llm import token_counts as counts
+from fleetlake.llm.stored import stored
 
-PIECES, RANKS = "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"
+PIECES, RANKS, WORDS = "piece_bpe_32k.model", "byte_bpe_50k.tiktoken", "word_bpe_49k.json"
 #: Set your own secret key; whoever has it can turn pseudonyms back.
 PSEUDONYM_KEY = b"fleetlake"
 
@@ -116,3 +117,17 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the tokens of each document lie in training sequences of 2,048."""
+    words = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], WORDS)
+    pieces = packing.token_pieces(_table(spark, folder, "documents"), words)
+    pieces = stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces")
+    return packing.pack(pieces).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles the benchmark items, and the rank of those drawn for it."""
+    weighted = resampling.importance_weights(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return resampling.resample(weighted).withColumnRenamed("id", "doc_id").select("doc_id", "n_features", "weight", "score", "rank", "n_words")
