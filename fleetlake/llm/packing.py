@@ -29,7 +29,7 @@ OPEN, TASK_PIECES = 1 << 17, 1 << 18
 #: Characters that are tokenized at once; longer texts are cut at blanks.
 PART_CHARS = 1 << 19
 #: Words whose ids a Python process remembers from task to task; the memory is emptied when full.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 
 
 def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
@@ -62,19 +62,19 @@ class WordIds:
         self.words = regex.compile("|".join([*map(regex.escape, special), pattern]), regex.IGNORECASE)
         self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.last[[i for x, i in self.tokenizer.get_vocab().items() if x in special or x.endswith(rules["model"]["end_of_word_suffix"])]] = True
+        #: Ids of words and of what else stood between two blanks: words with commas, quotes and the like.
         self.known: dict[str, bytes] = {}
-        #: Ids of everything seen between two blanks: a word with its commas, quotes and the like.
-        self.strings: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        if len(self.strings) > REMEMBERED_WORDS:
-            self.known, self.strings = {}, {}
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {}
         split = [x.replace("\n", " ").split(" ") for x in texts]
-        new = list(set(chain.from_iterable(split)) - self.strings.keys())
-        words = [self.words.findall(normalize("NFC", x)) for x in new]
-        self._learn(list(set(chain.from_iterable(words)) - self.known.keys()))
-        self.strings.update((x, b"".join(map(self.known.__getitem__, y))) for x, y in zip(new, words))
-        return [b"".join(map(self.strings.__getitem__, x)) for x in split]
+        new = set(chain.from_iterable(split)).difference(self.known)
+        mixed = {x: self.words.findall(normalize("NFC", x)) for x in new if not x.isalpha()}
+        new.difference_update(mixed)
+        self._learn(list(new.union(*mixed.values()).difference(self.known)))
+        self.known.update((x, b"".join(map(self.known.__getitem__, words))) for x, words in mixed.items())
+        return [b"".join(map(self.known.__getitem__, x)) for x in split]
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
