@@ -10,10 +10,11 @@ from fleetlake.operators import gold, kpi, pricing, refresh
 from fleetlake.operators import generate as gen
 from fleetlake.operators.governance import CUSTOMER_SAFE_VIEW, REVIEW_SAFE_VIEW
 from fleetlake.operators.governance import CUSTOMER_SAFE_COLUMNS, REVIEW_SAFE_COLUMNS
-from fleetlake.operators.telemetry import silver_batch
+from fleetlake.operators.replica import latest_changes
 from fleetlake.plans.common import AS_OF, LOOKBACK_DAYS, Inputs
 from fleetlake.plans.stream_jobs import DATABASE, _publish_layers, run_telemetry_layers
 from fleetlake.session import checkpoint_root
+from fleetlake.sources import batches
 from fleetlake.sources.catalog import (
     TAG_KEYS,
     ensure_database,
@@ -23,7 +24,8 @@ from fleetlake.sources.catalog import (
     tag_map,
 )
 from fleetlake.sources.jdbc import copy_snapshot_files, snapshot_counts
-from fleetlake.streaming.telemetry import read_lake
+from fleetlake.streaming import upserts
+from fleetlake.streaming.telemetry import TYPED_SCHEMA, merge_events, merge_silver_batch, read_lake
 
 SEED = 7
 
@@ -105,14 +107,14 @@ def refresh_full(spark: SparkSession, folder: str, as_of: str = AS_OF,
     return spark.read.parquet(f"{root}/exec_scorecard").select(*gold.SCORECARD_COLUMNS)
 
 
-def refresh_incremental(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
+def refresh_incremental(spark: SparkSession, folder: str, parts: int = 3) -> DataFrame:
     """Start from revenue_daily over the order snapshot, then apply the change feed in batches.
 
     Each batch rewrites only the days its orders touch; the result equals
     revenue_daily over the fully applied replica.
     """
     inp = Inputs(spark, folder)
-    name = _revenue_refreshed(inp, inp.work("refresh_incremental"), "revenue_daily_incremental", batches)
+    name = _revenue_refreshed(inp, inp.work("refresh_incremental"), "revenue_daily_incremental", parts)
     return spark.table(name).select("sales_date", "truck_id", "truck_name", "orders_cnt",
                                     "revenue", "avg_order_value")
 
@@ -125,45 +127,61 @@ def _start_table(inp: Inputs, root: str, table: str, rows: DataFrame) -> str:
     return name
 
 
-def _revenue_refreshed(inp: Inputs, root: str, table: str, batches: int) -> str:
-    """Name of a revenue table that went through all order changes, batch by batch."""
-    inp.spark.sparkContext.setCheckpointDir(checkpoint_root(inp.spark))
-    snapshot, changes = inp.table("order_header"), inp.table("order_changes")
-    name = _start_table(inp, root, table, gold.revenue_daily(snapshot, inp.truck()))
-    lo, hi = changes.agg(F.min("change_seq"), F.max("change_seq")).first()
-    step = (hi - lo) // batches + 1 if lo is not None else 0
-    for start in range(lo, hi + 1, step) if step else ():
-        seq = F.col("change_seq")
-        refresh.refresh_revenue(inp.spark, name, snapshot, changes.where(seq < start),
-                                changes.where(seq.between(start, start + step - 1)), inp.truck())
+def _revenue_refreshed(inp: Inputs, root: str, table: str, parts: int) -> str:
+    """Name of a revenue table that went through all order changes, batch by batch.
+
+    Orders are stored by day.  After each batch, the days it touched are
+    computed again from the orders of those days alone.
+    """
+    spark, replica = inp.spark, f"{root}/orders"
+    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    by_day = lambda: upserts.merge_current(spark, replica, upserts.ORDER_KEYS, F.expr(upserts.ORDER_DAY))
+    upserts.publish_rows(inp.table("order_header"), replica, -1)
+    by_day()
+    orders = upserts.read_replica(spark, replica)
+    name = _start_table(inp, root, table, gold.revenue_daily(orders, inp.truck()))
+    changes, seq = inp.table("order_changes"), F.col("change_seq")
+    lo, hi = changes.agg(F.min(seq), F.max(seq)).first()
+    step = (hi - lo) // parts + 1 if lo is not None else 0
+    for number, start in enumerate(range(lo, hi + 1, step) if step else ()):
+        latest = latest_changes(changes.where(seq.between(start, start + step - 1)))
+        upserts.upsert_changes(latest, upserts.read_replica(spark, replica), replica, number, f"{root}/work")
+        days = by_day()
+        refresh.rewrite_days(spark, name, gold.revenue_daily(batches.read_days(spark, replica, orders.schema, days), inp.truck()), days)
     return name
 
 
 def gold_refresh_incremental(spark: SparkSession, folder: str, cut: str = "2026-12-01 00:00:00",
-                             as_of: str = AS_OF, batches: int = 1) -> DataFrame:
+                             as_of: str = AS_OF, parts: int = 1) -> DataFrame:
     """Bring all three daily tables up to date after late facts, then rebuild the scorecard.
 
     The tables start from the order snapshot and from the reviews and messages
-    before ``cut``.  Then come the order changes and everything else, and only
-    the days they touch are computed again, from all facts of those days.
+    before ``cut``.  Then come the order changes, in ``parts`` batches, and
+    everything else.  Facts are stored by day, so a refresh opens only the files
+    of days that got new facts.
     """
     inp = Inputs(spark, folder)
     root = inp.work("gold_refresh_incremental")
-    revenue = _revenue_refreshed(inp, root, "revenue_daily_refreshed", batches)
+    revenue = _revenue_refreshed(inp, root, "revenue_daily_refreshed", parts)
 
-    reviews = inp.table("review", "truck_id", "review_ts", "rating")
+    path, reviews = f"{root}/reviews", inp.table("review", "truck_id", "review_ts", "rating")
     early = F.coalesce(F.col("review_ts") < F.lit(cut).cast("timestamp"), F.lit(False))
-    nps = _start_table(inp, root, "nps_daily_refreshed", gold.nps_daily(reviews.where(early), inp.truck()))
-    day = utc_date(F.col("review_ts"))
-    days = refresh.days_of(reviews.where(~early), day).checkpoint()
-    refresh.rewrite_days(spark, nps, gold.nps_daily(refresh.on_days(reviews, day, days), inp.truck()), days)
-
-    records = inp.records()
+    merge = lambda: batches.merge_added(spark, path, reviews.schema, utc_date(F.col("review_ts")))
+    daily = lambda days: gold.nps_daily(batches.read_days(spark, path, reviews.schema, days), inp.truck())
+    batches.add_batch(reviews.where(early), path, 0)
+    nps = _start_table(inp, root, "nps_daily_refreshed", daily(merge()))
+    batches.add_batch(reviews.where(~early), path, 1)
+    days = merge()
+    refresh.rewrite_days(spark, nps, daily(days), days)
+
+    path, records = f"{root}/silver", inp.records()
     early = F.coalesce(F.col("timestamp") < F.lit(cut).cast("timestamp"), F.lit(False))
-    ops = _start_table(inp, root, "ops_daily_refreshed", gold.ops_daily(silver_batch(records.where(early)), inp.truck()))
-    day = F.to_date("event_ts")
-    days = refresh.days_of(silver_batch(records.where(~early)), day).checkpoint()
-    refresh.rewrite_days(spark, ops, gold.ops_daily(refresh.on_days(silver_batch(records), day, days), inp.truck()), days)
+    daily = lambda days: gold.ops_daily(batches.read_days(spark, path, TYPED_SCHEMA, days), inp.truck())
+    merge_silver_batch(records.where(early), 0, path)
+    ops = _start_table(inp, root, "ops_daily_refreshed", daily(merge_events(spark, path)))
+    merge_silver_batch(records.where(~early), 1, path)
+    days = merge_events(spark, path)
+    refresh.rewrite_days(spark, ops, daily(days), days)
 
     card = gold.exec_scorecard(spark.table(revenue), spark.table(ops), spark.table(nps), inp.truck(), as_of)
     card.write.mode("overwrite").parquet(f"{root}/exec_scorecard")

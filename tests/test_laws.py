@@ -65,7 +65,7 @@ def test_ops_daily_stream_equals_batch(spark, sf001):
     for _ in range(2):
         tstream.run_to_end(upserts.ops_daily_stream(
             tstream.read_lake_stream(spark, lake, max_files_per_trigger=2), truck, target,
-            f"{root}/cp_ops", f"{root}/work", NOW))
+            f"{root}/cp_ops", NOW))
     got = upserts.read_ops_daily(spark, target).select(*gold.ops_daily(tstream.read_lake(spark, lake), truck).columns)
     want = gold.ops_daily(telemetry.silver_batch(read_table(spark, sf001, "telemetry_records")), truck)
     assert spark_rows(got) == spark_rows(want)
@@ -87,7 +87,7 @@ def test_replica_stream_equals_batch_in_any_order(spark, sf001):
 
 
 def test_incremental_refresh_equals_full(spark, sf001):
-    got = publish_jobs.refresh_incremental(spark, sf001, batches=3)
+    got = publish_jobs.refresh_incremental(spark, sf001, parts=3)
     rep = replica.replica_apply(read_table(spark, sf001, "order_header"),
                                 read_table(spark, sf001, "order_changes"))
     want = gold.revenue_daily(rep, read_table(spark, sf001, "truck", "truck_id", "truck_name"))

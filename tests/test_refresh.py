@@ -10,6 +10,7 @@ import pytest
 from fleetlake.functions.payload import is_numeric, parse_amount, parse_event_ts
 from fleetlake.operators import gold, kpi, replica, telemetry
 from fleetlake.plans import publish_jobs
+from fleetlake.sources import batches
 from fleetlake.sources.tables import read_table
 from fleetlake.streaming import upserts
 from pyspark.sql import functions as F
@@ -38,12 +39,12 @@ def _from_scratch(spark, folder):
 def test_refreshed_revenue_with_orders_without_date(spark, null_dates):
     want = _from_scratch(spark, null_dates)[1]
     assert want.where("sales_date is null").count()
-    got = publish_jobs.refresh_incremental(spark, null_dates, batches=3)
+    got = publish_jobs.refresh_incremental(spark, null_dates, parts=3)
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
 
 
 def test_refreshed_gold_tables_equal_full_computation(spark, null_dates):
-    got = publish_jobs.gold_refresh_incremental(spark, null_dates, batches=2)
+    got = publish_jobs.gold_refresh_incremental(spark, null_dates, parts=2)
     truck, revenue = _from_scratch(spark, null_dates)
     ops = gold.ops_daily(telemetry.silver_batch(read_table(spark, null_dates, "telemetry_records")), truck)
     nps = gold.nps_daily(read_table(spark, null_dates, "review"), truck)
@@ -54,28 +55,28 @@ def test_refreshed_gold_tables_equal_full_computation(spark, null_dates):
 
 def test_upserts_keep_the_newest_row_and_pass_empty_and_repeated_batches(spark, tmp_path):
     rows = lambda *x: spark.createDataFrame(x, "k string, v int")
-    target, work = str(tmp_path / "table"), str(tmp_path / "work")
-    upserts.publish_rows(rows(("a", 1), ("b", 1), (None, 1)), target, 0, work)
-    upserts.publish_rows(rows(), target, 1, work)
-    upserts.publish_rows(rows(("a", 2), (None, 3)), target, 2, work)
-    upserts.publish_rows(rows(("a", 9)), target, 2, work)  # replayed: its folder is there
+    target = str(tmp_path / "table")
+    upserts.publish_rows(rows(("a", 1), ("b", 1), (None, 1)), target, 0)
+    upserts.publish_rows(rows(), target, 1)
+    upserts.publish_rows(rows(("a", 2), (None, 3)), target, 2)
+    upserts.publish_rows(rows(("a", 9)), target, 2)  # replayed: its folder is there
     assert {tuple(r) for r in upserts.read_current(spark, target, ["k"]).collect()} == {("a", 2), ("b", 1), (None, 3)}
 
 
 def test_upsert_interrupted_before_its_rename_loses_nothing(spark, tmp_path, monkeypatch):
     rows = lambda *x: spark.createDataFrame(x, "k string, v int")
-    target, work = str(tmp_path / "table"), str(tmp_path / "work")
-    upserts.publish_rows(rows(("a", 1), ("b", 1)), target, 0, work)
+    target = str(tmp_path / "table")
+    upserts.publish_rows(rows(("a", 1), ("b", 1)), target, 0)
 
     def fail(*_):
         raise OSError("lost")
 
     with monkeypatch.context() as patch:
-        patch.setattr(upserts, "publish", fail)
+        patch.setattr(batches, "publish", fail)
         with pytest.raises(OSError):
-            upserts.publish_rows(rows(("a", 2)), target, 1, work)
+            upserts.publish_rows(rows(("a", 2)), target, 1)
     assert {tuple(r) for r in upserts.read_current(spark, target, ["k"]).collect()} == {("a", 1), ("b", 1)}
-    upserts.publish_rows(rows(("a", 2)), target, 1, work)
+    upserts.publish_rows(rows(("a", 2)), target, 1)
     assert {tuple(r) for r in upserts.read_current(spark, target, ["k"]).collect()} == {("a", 2), ("b", 1)}
 
 
