@@ -68,18 +68,6 @@ def silver_typed(records: DataFrame, strict: bool = False) -> DataFrame:
                          "topic", "partition", "offset", "create_time")
 
 
-def typed_from_bronze(bronze: DataFrame, strict: bool = False) -> DataFrame:
-    """Typed rows from bronze rows, reading the variant columns instead of the text."""
-    meta = F.col("record_metadata")
-    return bronze.select(
-        *_typed_from_payload(F.col("record_content"), strict),
-        F.variant_get(meta, "$.topic", "string").alias("topic"),
-        F.variant_get(meta, "$.partition", "int").alias("partition"),
-        F.variant_get(meta, "$.offset", "bigint").alias("offset"),
-        F.variant_get(meta, "$.CreateTime", "bigint").alias("create_time"),
-    )
-
-
 def distinct_messages(df: DataFrame, keys: tuple[str, ...] = MESSAGE_KEY) -> DataFrame:
     """One row per message key.
 
@@ -106,17 +94,21 @@ def silver_batch(records: DataFrame) -> DataFrame:
     return distinct_messages(silver_typed(records))
 
 
-def silver_merge(target: DataFrame, source: DataFrame,
-                 keys: tuple[str, ...] = MESSAGE_KEY, dedupe_source: bool = False) -> DataFrame:
-    """Insert-only merge: the target plus each source row whose key no target row has.
+def silver_inserts(target: DataFrame, source: DataFrame,
+                   keys: tuple[str, ...] = MESSAGE_KEY, dedupe_source: bool = False) -> DataFrame:
+    """What an insert-only merge adds to ``target``: each source row whose key no target row has.
 
-    Matched target rows are never updated.  A NULL key part never matches.
-    Without ``dedupe_source`` every source row of a new key is inserted; with
-    it, one row per non-NULL key.
+    A NULL key part never matches.  Without ``dedupe_source`` every source row of
+    a new key is inserted; with it, one row per non-NULL key.
     """
     new = distinct_messages(source, keys) if dedupe_source else source
-    inserts = new.join(target.select(*keys), list(keys), "left_anti")
-    return target.unionByName(inserts.select(*target.columns))
+    return new.join(target.select(*keys), list(keys), "left_anti").select(*target.columns)
+
+
+def silver_merge(target: DataFrame, source: DataFrame,
+                 keys: tuple[str, ...] = MESSAGE_KEY, dedupe_source: bool = False) -> DataFrame:
+    """The target after an insert-only merge; its rows are never updated."""
+    return target.unionByName(silver_inserts(target, source, keys, dedupe_source))
 
 
 def offset_range_filter(ranges: list[tuple[str, int, int, int]]) -> Column:

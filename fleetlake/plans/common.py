@@ -8,6 +8,7 @@ from fleetlake.operators import gold
 from fleetlake.operators.layout import spread
 from fleetlake.operators.telemetry import silver_batch
 from fleetlake.session import job_folder, prepare_session
+from fleetlake.sources.catalog import materialize
 from fleetlake.sources.tables import read_table
 
 # Scorecard anchor date and lookback used by the KPI jobs.
@@ -58,6 +59,10 @@ class Inputs:
     def work(self, job: str) -> str:
         return job_folder(self.spark, job)
 
+    def as_table(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` to a new folder, make it the table ``name`` of the database and read it back."""
+        return materialize(df, self.work(name), name)
+
     def stored(self, df: DataFrame, job: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` to a new folder for ``job`` and read it back."""
         path = self.work(job)

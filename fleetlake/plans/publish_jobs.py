@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions import utc_date
-from fleetlake.operators import gold, kpi, pricing, refresh
+from fleetlake.operators import customers, gold, pricing, refresh
 from fleetlake.operators import generate as gen
-from fleetlake.operators.governance import CUSTOMER_SAFE_VIEW, REVIEW_SAFE_VIEW
-from fleetlake.operators.governance import CUSTOMER_SAFE_COLUMNS, REVIEW_SAFE_COLUMNS
 from fleetlake.operators.replica import latest_changes
 from fleetlake.plans.common import AS_OF, LOOKBACK_DAYS, Inputs
-from fleetlake.plans.stream_jobs import DATABASE, _publish_layers, run_telemetry_layers
+from fleetlake.plans.stream_jobs import _publish_layers, run_telemetry_layers
+from fleetlake.plans.views import VIEWS, published
 from fleetlake.session import checkpoint_root
 from fleetlake.sources import batches
 from fleetlake.sources.catalog import (
+    DATABASE,
     TAG_KEYS,
+    append_rows,
     ensure_database,
-    publish_view,
     read_tags,
     register_table,
-    tag_map,
 )
 from fleetlake.sources.jdbc import copy_snapshot_files, snapshot_counts
 from fleetlake.streaming import upserts
@@ -30,46 +32,126 @@ from fleetlake.streaming.telemetry import TYPED_SCHEMA, merge_events, merge_silv
 SEED = 7
 
 
+START, END = "2026-01-04 00:00:00", "2026-01-05 23:59:59"
+
+
+class _Tables:
+    """Working copies of source tables that a job appends to; the given files stay as they are."""
+
+    def __init__(self, inp: Inputs, job: str, *names: str):
+        self.inp, self.root = inp, inp.work(job)
+        checkpoint_root(inp.spark)
+        for name in names:
+            inp.table(name).write.parquet(f"{self.root}/{name}")
+
+    def read(self, name: str) -> DataFrame:
+        return self.inp.spark.read.parquet(f"{self.root}/{name}")
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append generated rows to a table; returns them as stored, so they are drawn once."""
+        rows = self.inp.stored(rows, f"generated/{name}")
+        append_rows(rows, f"{self.root}/{name}")
+        return rows
+
+
+def _append_orders(tables: _Tables, n: int, seed: int) -> DataFrame:
+    """Append ``n`` generated orders with their lines and deliveries."""
+    inp = tables.inp
+    orders, items = gen.generate_orders(inp.spark, inp.table("truck", "truck_id"), inp.table("customer_profile", "customer_id"),
+                                        inp.table("menu_item"), n, START, END, seed)
+    orders = tables.append("order_header", orders)
+    tables.append("order_item", items)
+    tables.append("delivery", gen.generate_deliveries(orders, tables.read("delivery"), seed))
+    return orders
+
+
+def _append_reviews(tables: _Tables, n: int, seed: int) -> DataFrame:
+    inp = tables.inp
+    return tables.append("review", gen.generate_reviews(
+        inp.spark, inp.table("truck", "truck_id"), inp.table("customer_profile", "customer_id"), n, START, END, seed))
+
+
 def generate_orders(spark: SparkSession, folder: str, n: int = 1500, seed: int = SEED) -> DataFrame:
-    """Generate orders with items and deliveries; append them to new order, item and delivery tables."""
-    inp = Inputs(spark, folder)
-    checkpoint_root(spark)
-    orders, items = gen.generate_orders(spark, inp.table("truck", "truck_id"),
-                                        inp.table("customer_profile", "customer_id"),
-                                        inp.table("menu_item"), n, seed=seed)
-    root = inp.work("generate_orders")
-    orders.write.mode("append").parquet(f"{root}/order_header")
-    items.write.mode("append").parquet(f"{root}/order_item")
-    stored = spark.read.parquet(f"{root}/order_header")
-    deliveries = gen.generate_deliveries(stored, spark.createDataFrame([], "order_id string"), seed)
-    deliveries.write.mode("append").parquet(f"{root}/delivery")
-    return stored.select(*orders.columns)
+    """Generate orders and append them, their lines and deliveries to the order, item and delivery tables."""
+    return _append_orders(_Tables(Inputs(spark, folder), "generate_orders", "order_header", "order_item", "delivery"), n, seed)
 
 
 def generate_order_items(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
-    """Generate one to four priced lines for every order and append them to an item table."""
+    """Generate one to four priced lines for every order and append them to the item table."""
     inp = Inputs(spark, folder)
-    checkpoint_root(spark)
-    items = gen.generate_order_items(inp.table("order_header", "order_id"),
-                                     inp.table("menu_item"), seed)
-    return inp.stored(items, "generate_order_items")
+    tables = _Tables(inp, "generate_order_items", "order_item")
+    return tables.append("order_item", gen.generate_order_items(inp.table("order_header", "order_id"), inp.table("menu_item"), seed))
 
 
 def generate_deliveries(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
-    """Generate a delivery for every delivery order without one; append them to a delivery table."""
+    """Generate a delivery for every delivery order without one and append them to the delivery table."""
     inp = Inputs(spark, folder)
-    rows = gen.generate_deliveries(inp.table("order_header", "order_id", "order_channel"),
-                                   inp.table("delivery", "order_id"), seed)
-    return inp.stored(rows, "generate_deliveries")
+    tables = _Tables(inp, "generate_deliveries", "delivery")
+    return tables.append("delivery", gen.generate_deliveries(
+        inp.table("order_header", "order_id", "order_channel"), inp.table("delivery", "order_id"), seed))
 
 
 def generate_reviews(spark: SparkSession, folder: str, n: int = 200, seed: int = SEED) -> DataFrame:
-    """Generate reviews for drawn trucks and customers; append them to a review table."""
+    """Generate reviews for drawn trucks and customers and append them to the review table."""
+    return _append_reviews(_Tables(Inputs(spark, folder), "generate_reviews", "review"), n, seed)
+
+
+def demo_generate_validate(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+    """Count two days in each layer, generate orders and reviews for them, refresh gold and count again.
+
+    Only the two days are computed again in the daily tables.
+    """
     inp = Inputs(spark, folder)
-    checkpoint_root(spark)
-    rows = gen.generate_reviews(spark, inp.table("truck", "truck_id"),
-                                inp.table("customer_profile", "customer_id"), n, seed=seed)
-    return inp.stored(rows, "generate_reviews")
+    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    tables = _Tables(inp, "demo", "order_header", "order_item", "delivery", "review")
+    days = [dt.date.fromisoformat(x[:10]) for x in (START, END)]
+    ops = inp.stored(inp.ops_daily(), "demo/ops_daily")
+    flows = (("orders", "order_header", "order_ts", gold.revenue_daily, "revenue_daily_demo", "orders_cnt"),
+             ("reviews", "review", "review_ts", gold.nps_daily, "nps_daily_demo", "reviews_cnt"))
+    gold_tables = [_start_table(inp, tables.root, name, daily(tables.read(source), inp.truck())) for _, source, _, daily, name, _ in flows]
+
+    def counted(step: str) -> DataFrame:
+        """Orders and reviews of the two days in the source tables, the daily tables and the scorecard."""
+        revenue, nps = map(spark.table, gold_tables)
+        card = inp.as_table(gold.exec_scorecard(revenue, ops, nps, inp.truck(), days[-1]), "exec_scorecard_demo")
+        found = []
+        for (flow, source, time, _, _, count), table in zip(flows, (revenue, nps)):
+            day = table.columns[-1]  # the partition column
+            for layer, rows, on, n in (("replica", tables.read(source), utc_date(F.col(time)), F.lit(1)),
+                                       ("gold", table, F.col(day), F.col(count)), ("scorecard", card, F.col("day"), F.col(count))):
+                found.append(rows.where(on.isin(days)).groupBy(on.alias("day")).agg(F.sum(n).cast("bigint").alias(step))
+                             .select(F.lit(flow).alias("flow"), F.lit(layer).alias("layer"), "day", step))
+        return inp.stored(reduce(DataFrame.unionByName, found), f"demo/{step}")
+
+    before = counted("rows_before")
+    _append_orders(tables, 1500, seed)
+    _append_reviews(tables, 200, seed)
+    for (_, source, time, daily, _, _), name in zip(flows, gold_tables):
+        facts = tables.read(source).where(F.col(time).between(F.lit(START).cast("timestamp"), F.lit(f"{days[-1]} 23:59:59.999999").cast("timestamp")))
+        refresh.rewrite_days(spark, name, daily(facts, inp.truck()), days)
+    after = counted("rows_after")
+
+    keys = spark.createDataFrame([(f, x, d) for f in ("orders", "reviews") for x in ("replica", "gold", "scorecard") for d in days],
+                                 "flow string, layer string, day date")
+    joined = keys.join(before, ["flow", "layer", "day"], "left").join(after, ["flow", "layer", "day"], "left")
+    return joined.fillna(0, ["rows_before", "rows_after"])
+
+
+def customer_erase(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase customers deleted at the source from every replicated table; return the log of changed rows.
+
+    All tables are written to new folders before any is switched over.
+    """
+    inp = Inputs(spark, folder)
+    root = inp.work("customer_erase")
+    erased = customers.erased_ids(inp.table("customer_profile"))
+    for name in customers.CUSTOMER_TABLES:
+        customers.erase_customers(name, inp.table(name), erased).write.parquet(f"{root}/{name}")
+    log = reduce(DataFrame.unionByName, [customers.erasure_log(name, inp.table(name), erased) for name in customers.CUSTOMER_TABLES])
+    ensure_database(spark, DATABASE)
+    for name in customers.CUSTOMER_TABLES:
+        register_table(spark, f"{DATABASE}.{name}", f"{root}/{name}")
+    return inp.as_table(log, "erasure_log")
 
 
 def delivery_insert_new(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,23 +286,9 @@ def governed_catalog(spark: SparkSession, folder: str, as_of: str = AS_OF) -> Da
     for src in ("customer_profile", "review"):
         inp.table(src).write.mode("overwrite").parquet(f"{root}/{src}")
         register_table(spark, f"{DATABASE}.{src}", f"{root}/{src}")
-    card_t = f"{DATABASE}.exec_scorecard"
-    views = {
-        "kpi_revenue_daily": (kpi.KPI_REVENUE_DAILY_VIEW.format(source=card_t),
-                              ("day", "orders_cnt", "revenue", "aov")),
-        "kpi_nps_daily": (kpi.KPI_NPS_DAILY_VIEW.format(source=card_t),
-                          ("day", "reviews_cnt", "nps_score_weighted", "avg_rating_1_10")),
-        "kpi_ops_exceptions": (kpi.KPI_OPS_EXCEPTIONS_VIEW.format(source=card_t,
-                                                                  **kpi.EXCEPTION_LIMITS),
-                               ("day", "truck_id", "truck_name", *gold.OPS_MEASURES,
-                                "flag_fridge_warm", "flag_excess_idle", "flag_high_maint_cost")),
-        "customer_safe": (CUSTOMER_SAFE_VIEW.format(source=f"{DATABASE}.customer_profile"),
-                          CUSTOMER_SAFE_COLUMNS),
-        "review_safe": (REVIEW_SAFE_VIEW.format(source=f"{DATABASE}.review"), REVIEW_SAFE_COLUMNS),
-    }
-    for view, (query, cols) in views.items():
-        publish_view(spark, f"{DATABASE}.{view}", query, cols, tag_map(view))
-    objects = ["telemetry_bronze", "telemetry_silver", "telemetry_lake", *views]
+    for view in VIEWS:
+        published(inp, view)
+    objects = ["telemetry_bronze", "telemetry_silver", "telemetry_lake", *VIEWS]
     tags = read_tags(spark, [f"{DATABASE}.{o}" for o in objects])
     order = F.array_position(F.array(*[F.lit(k) for k in TAG_KEYS]), F.col("tag"))
     return tags.orderBy(F.array_position(F.array(*[F.lit(o) for o in objects]), F.col("object")),

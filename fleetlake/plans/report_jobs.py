@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import checks, governance, pricing, replica, sales
+from fleetlake.operators import baskets, checks, customers, pricing, replica, sales
 from fleetlake.operators.telemetry import silver_batch
 from fleetlake.plans.common import AS_OF, Inputs
+from fleetlake.plans.views import published_over_source
 
 
 def revenue_daily_live(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,13 +64,13 @@ def orphan_facts_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_safe(spark: SparkSession, folder: str) -> DataFrame:
-    """Live customers without private columns."""
-    return governance.customer_safe(Inputs(spark, folder).table("customer_profile"))
+    """Live customers without private columns, published as a tagged view."""
+    return published_over_source(Inputs(spark, folder), "customer_safe")
 
 
 def review_safe(spark: SparkSession, folder: str) -> DataFrame:
-    """Live reviews without text or customer."""
-    return governance.review_safe(Inputs(spark, folder).table("review"))
+    """Live reviews without text or customer, published as a tagged view."""
+    return published_over_source(Inputs(spark, folder), "review_safe")
 
 
 def top_useful_reviews(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
@@ -93,14 +94,32 @@ def order_pricing_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replica_apply(spark: SparkSession, folder: str) -> DataFrame:
-    """The order replica after applying the change feed."""
+    """Apply the order change feed to the order replica: one current row per order, written as a table."""
     inp = Inputs(spark, folder)
-    return replica.replica_apply(inp.table("order_header"), inp.table("order_changes"))
+    return inp.as_table(replica.replica_apply(inp.table("order_header"), inp.table("order_changes")), "order_replica")
+
+
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every order with its period of validity, written as a table."""
+    inp = Inputs(spark, folder)
+    return inp.as_table(replica.order_history(inp.table("order_header"), inp.table("order_changes")), "order_history")
+
+
+def customer_retention_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers order again in each month after their first, and what they spend."""
+    return customers.customer_retention_monthly(Inputs(spark, folder).table("order_header", "customer_id", "order_ts", "total"))
+
+
+def menu_item_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Menu items sold together, and how much more often than chance."""
+    inp = Inputs(spark, folder)
+    return baskets.menu_item_pairs(inp.table("order_item", "order_id", "menu_item_id"), inp.table("menu_item", "menu_item_id", "item_name"))
 
 
 def order_status_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Current live orders and revenue per day and status."""
-    return replica.order_status_daily(replica_apply(spark, folder))
+    inp = Inputs(spark, folder)
+    return replica.order_status_daily(replica.replica_apply(inp.table("order_header"), inp.table("order_changes")))
 
 
 def replica_lag_daily(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+DATABASE = "fleetlake"
 TAG_PREFIX = "tag."
 TAG_KEYS = ("DOMAIN", "LAYER", "OWNER_TEAM", "SENSITIVITY")
 
@@ -49,27 +51,20 @@ def set_tags(spark: SparkSession, name: str, tags: Mapping[str, str], view: bool
         spark.sql(f"ALTER {kind} {name} SET TBLPROPERTIES ({_props(tags)})")
 
 
-def materialize(df: DataFrame, path: str, name: str | None = None,
-                tags: Mapping[str, str] | None = None, mode: str = "overwrite",
-                partition_by: Iterable[str] = ()) -> str:
-    """Write ``df`` as Parquet at ``path`` and register it as an external table.
-
-    Returns the table name, or the path when ``name`` is None.
-    """
-    writer = df.write.mode(mode)
-    cols = list(partition_by)
-    if cols:
-        writer = writer.partitionBy(*cols)
-    writer.parquet(path)
-    if name is None:
-        return path
+def materialize(df: DataFrame, path: str, name: str, tags: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``df`` to the new folder ``path``, point table ``name`` of the database at it and read it back."""
     spark = df.sparkSession
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
-    if cols:
-        spark.sql(f"MSCK REPAIR TABLE {name}")
-    spark.catalog.refreshTable(name)
-    set_tags(spark, name, tags or {})
-    return name
+    df.write.parquet(path)
+    ensure_database(spark, DATABASE)
+    register_table(spark, f"{DATABASE}.{name}", path, tag_map(name) if tags is None else tags)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def append_rows(rows: DataFrame, path: str) -> None:
+    """Append ``rows`` to the stored table at ``path``; columns that they lack are NULL."""
+    columns = rows.sparkSession.read.parquet(path).schema
+    rows.select(*[(F.col(c.name) if c.name in rows.columns else F.lit(None)).cast(c.dataType).alias(c.name) for c in columns]) \
+        .write.mode("append").parquet(path)
 
 
 def register_table(spark: SparkSession, name: str, path: str,
