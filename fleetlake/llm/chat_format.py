@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
@@ -24,7 +25,6 @@ START, END = "<|im_start|>", "<|im_end|>"
 #: Strings that tokenizers of chat models read as control tokens.
 CONTROL = (START, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 _CONTROL = re.compile("|".join(rf"(?<={re.escape(x[0])})\\*(?={re.escape(x[1:])})" for x in CONTROL))
-_PROBE = "\ue000"
 
 _TURN = T.StructType().add("role", T.StringType()).add("start", T.LongType()).add("end", T.LongType()).add("text_start", T.LongType()).add("text_end", T.LongType())
 _ARROW_TURN = pa.struct([("role", pa.string()), *((x, pa.int64()) for x in ("start", "end", "text_start", "text_end"))])
@@ -46,33 +46,34 @@ def marked_turns(turns: list[dict[str, str]]) -> str:
     return "".join(f"{START}{escape(x['role'])}\n{escape(x['content'])}{END}\n" for x in turns)
 
 
-def render(turns: list[dict[str, str]], template: Template, context: int | None = None) -> tuple[str, list[dict], list[int]]:
-    """The formatted conversation, the place of each turn and text in it, and the turns that rewrote history.
+def _probe(turns: list[dict[str, str]]) -> str:
+    """A character for private use that no role or text contains."""
+    said = {char for turn in turns for value in turn.values() for char in value if char >= "\ue000"}
+    return next(char for char in map(chr, chain(range(0xE000, 0xF900), range(0xF0000, 0x10FFFE))) if char not in said)
+
 
-    A text's place is None if the template does not show it exactly once. When a
-    turn rewrites history, the turns before it are placed anew as far as they
-    are unchanged, and it starts where the results part.
+def render(turns: list[dict[str, str]], template: Template) -> tuple[str, list[dict], list[int]]:
+    """The formatted conversation, the place of each turn and text in it, and the turns that rewrote history.
 
-    ``context`` says how many earlier turns the template looks at or changes when
-    a turn is added. Without it each turn is rendered with all earlier ones, so
-    the work grows with the square of a conversation's length.
+    Each turn is rendered with all turns before it, so the work grows with the
+    square of a conversation's length. A text's place is None if the template
+    does not show it exactly once. A turn that rewrites history starts where the
+    results part.
     """
-    out, places, rewrites = "", [], []
+    out, places, rewrites, probe = "", [], [], _probe(turns)
     for i, turn in enumerate(turns):
-        earlier = turns[0 if context is None else max(0, i - context) : i]
-        before = template(earlier) if earlier else ""
-        after, probed = template([*earlier, turn]), template([*earlier, turn | {"content": _PROBE}])
-        shared = len(before)
-        if not after.startswith(before):
+        earlier = turns[:i]
+        after, probed = template([*earlier, turn]), template([*earlier, turn | {"content": probe}])
+        start = len(out)
+        if not after.startswith(out):
             rewrites.append(i)
-            shared = next((k for k, (a, b) in enumerate(zip(before, after)) if a != b), min(len(before), len(after)))
-        start = len(out) - len(before) + shared
-        out = out[:start] + after[shared:]
-        place = {"role": turn["role"], "start": start, "end": len(out), "text_start": None, "text_end": None}
-        if probed.count(_PROBE) == 1 + "".join(x["content"] for x in earlier).count(_PROBE):
-            at = probed.rindex(_PROBE)
-            place["text_start"], place["text_end"] = len(out) - len(after) + at, len(out) - (len(probed) - at - 1)
+            start = next((k for k, (a, b) in enumerate(zip(out, after)) if a != b), min(len(out), len(after)))
+        place = {"role": turn["role"], "start": start, "end": len(after), "text_start": None, "text_end": None}
+        if probed.count(probe) == 1:
+            at = probed.index(probe)
+            place["text_start"], place["text_end"] = at, len(after) - (len(probed) - at - 1)
         places.append(place)
+        out = after
     return out, places, rewrites
 
 
@@ -97,25 +98,21 @@ def format_conversations(
     turn_column: str = "turn",
     role_column: str = "role",
     text_column: str = "text",
-    context: int | None = None,
 ) -> DataFrame:
     """One row per conversation: ``id``, ``text``, ``turns`` (places of turns and texts) and ``rewrites``.
 
     Turns are ordered by number, NULL first, then by role and text, so ties and
     repeated rows, which all stay, have a fixed order. A NULL role or text is
     empty. Rows without an id form one conversation. Other columns are ignored.
-    Rows arrive sorted, so a task holds one conversation at a time. ``context``
-    is that of ``render``; the library's own template needs no earlier turns.
+    Rows arrive sorted, so a task holds one conversation at a time.
     """
-    if template is marked_turns:
-        context = 0
     named = {"id": id_column, "role": role_column, "text": text_column, "turn": turn_column}
     rows = turns.select(*(F.col(column).alias(name) for name, column in named.items()))
     rows = rows.repartition("id").sortWithinPartitions("id", "turn", "role", "text").drop("turn")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, conversation in _grouped(batches):
-            text, places, rewrites = render(conversation, template, context)
+            text, places, rewrites = render(conversation, template)
             columns = [pa.array([key], kind), pa.array([text]), pa.array([places], pa.list_(_ARROW_TURN)), pa.array([rewrites], pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "text", "turns", "rewrites"])
 

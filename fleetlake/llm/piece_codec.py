@@ -23,11 +23,15 @@ REMEMBERED_WORDS = 150_000
 
 
 def encode_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, tuple[int, ...]]:
-    """Ids of each distinct marked word."""
+    """Ids of each distinct marked word.
+
+    Each place keeps its score and the last piece of its best path, so memory
+    grows with the length of a word.
+    """
     endings = vocabulary.endings
     out: dict[str, tuple[int, ...]] = {}
     best: list[float] = [0.0]
-    paths: list[tuple[int, ...]] = [()]
+    last: list[tuple[int, int | None]] = [(0, None)]
     before = ""
     for word in sorted(words):
         shared = 0
@@ -35,7 +39,7 @@ def encode_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, tupl
             if a != b:
                 break
             shared += 1
-        del best[shared + 1 :], paths[shared + 1 :]
+        del best[shared + 1 :], last[shared + 1 :]
         for end in range(shared, len(word)):
             top, start, piece = -math.inf, 0, None
             if word[end] not in vocabulary.pieces:
@@ -49,8 +53,14 @@ def encode_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, tupl
                 if found and best[begin] + found[1] >= top:  # of equal paths, the longer last piece
                     top, start, piece = best[begin] + found[1], begin, found[0]
             best.append(top)
-            paths.append(paths[start] + (tuple(vocabulary.spelled(word[end])) if piece is None else (piece,)))
-        out[word] = paths[-1]
+            last.append((start, piece))
+        ids: list[int] = []
+        end = len(word)
+        while end:
+            start, piece = last[end]
+            ids += reversed(vocabulary.spelled(word[start])) if piece is None else (piece,)
+            end = start
+        out[word] = tuple(reversed(ids))
         before = word
     return out
 

@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -290,8 +291,30 @@ def test_long_conversations_are_formatted_as_a_whole():
     said = [{"role": "user", "content": str(i)} for i in range(600)]  # made up
     text, places, rewrites = chat_format.render(said, system_last)
     assert text == system_last(said) and rewrites == list(range(2, 600))
-    own = chat_format.render(said, chat_format.marked_turns, 0)
-    assert own == chat_format.render(said, chat_format.marked_turns) and own[0] == chat_format.marked_turns(said)
+    assert chat_format.render(said, chat_format.marked_turns)[0] == chat_format.marked_turns(said)
+
+
+def test_each_turn_is_rendered_with_all_before_it():
+    seen = []
+
+    def noted(messages):
+        seen.append([x["content"] for x in messages])
+        return chat_format.marked_turns(messages)
+
+    said = [{"role": "\ue000 tool", "content": x} for x in ("a", "\ue001", "c")]  # made up, with characters for private use
+    text, places, rewrites = chat_format.render(said, noted)
+    assert not rewrites and [text[x["text_start"] : x["text_end"]] for x in places] == ["a", "\ue001", "c"]
+    assert [x for x in seen if x[-1] != "\ue002"] == [["a"], ["a", "\ue001"], ["a", "\ue001", "c"]]
+
+
+def test_long_unbroken_words_take_little_memory(reference):
+    draw = random.Random(4)
+    text = "".join(chr(draw.randint(0x4E00, 0x9FA5)) for _ in range(100_000))
+    tracemalloc.start()
+    ids = piece_codec.encode_words(unigram.marked_words(text), unigram.load_vocabulary(PIECES))
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
+    assert [x for word in unigram.marked_words(text) for x in ids[word]] == reference.encode(text)
 
 
 def test_pseudonyms_keep_format_and_can_be_reversed():
