@@ -8,6 +8,7 @@ folder ``tokenizers``, by default that of the environment variable TOKENIZER_DIR
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -16,8 +17,6 @@ from fleetlake.llm import token_counts as counts
 from fleetlake.llm.stored import stored
 
 PIECES, RANKS, WORDS = "piece_bpe_32k.model", "byte_bpe_50k.tiktoken", "word_bpe_49k.json"
-#: Set your own secret key; whoever has it can turn pseudonyms back.
-PSEUDONYM_KEY = b"fleetlake"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,9 +99,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "class_id", "class_size", "kept")
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str, key: bytes = PSEUDONYM_KEY) -> DataFrame:
-    """Documents with pseudonyms in place of personal data."""
-    found = pseudonyms.pseudonymise(_table(spark, folder, "documents"), key)
+def pseudonymised_documents(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """Documents with pseudonyms in place of personal data.
+
+    Without a secret ``key`` one is drawn and forgotten: equal values are then
+    linked within this result only, and nobody can turn them back.
+    """
+    found = pseudonyms.pseudonymise(_table(spark, folder, "documents"), key or secrets.token_bytes(32))
     return found.select(F.col("id").alias("doc_id"), "text", F.size("found").cast("long").alias("n_found"), "found")
 
 

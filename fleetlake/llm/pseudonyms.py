@@ -10,6 +10,7 @@ turn them back.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache
@@ -21,7 +22,11 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from fleetlake.llm.batches import in_batches, slices
 
 ROUNDS = 8
-_FIRST_DAY, _DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
+#: Days from 1900 to 2099, those up to the 12th of a month and later ones apart: "05/03" can be read in two ways, "31/12" can't.
+_DAYS = [[n for n in range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal()) if (date.fromordinal(n).day > 12) == late] for late in (False, True)]
+#: Calling codes of one and two digits; all others have three.
+_SHORT_CODES = """1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58
+60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98""".split()
 
 _EMAIL = re.compile(r"(?<![\w.+-])[A-Za-z0-9](?:[\w.+-]*[A-Za-z0-9])?(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})", re.ASCII)
 _NUMBERS = re.compile(
@@ -82,11 +87,13 @@ def _card(found: str, change: Callable[[int, int], int]) -> str | None:
 
 
 def _phone(found: str, change: Callable[[int, int], int]) -> str | None:
-    country = re.match(r"\+\d{1,3}(?=\D)|\+\d", found)[0]
-    number = _digits(found[len(country) :])
+    """The calling code stays."""
+    digits = _digits(found)
+    code = next((x for x in (digits[:1], digits[:2]) if x in _SHORT_CODES), digits[:3])
+    number = digits[len(code) :]
     if not 7 <= len(number) <= 14:
         return None
-    return country + _refill(found[len(country) :], str(change(int(number), 10 ** len(number))).zfill(len(number)))
+    return _refill(found, code + str(change(int(number), 10 ** len(number))).zfill(len(number)))
 
 
 def _social(found: str, change: Callable[[int, int], int]) -> str | None:
@@ -108,20 +115,21 @@ def _address(found: str, change: Callable[[int, int], int]) -> str | None:
 
 
 def _date(found: str, change: Callable[[int, int], int]) -> str | None:
+    """A date gets the same pseudonym in every spelling."""
     mark = found[4] if found[4] == "-" else found[2]
     parts = [int(x) for x in found.split(mark)]
     year, month, day = parts if mark == "-" else parts[::-1]
     swapped = mark == "/" and month > 12
     month, day = (day, month) if swapped else (month, day)
     try:
-        place = date(year, month, day).toordinal() - _FIRST_DAY
+        day = date(year, month, day)
     except ValueError:
         return None
-    if not 0 <= place < _DAYS:
+    days = _DAYS[day.day > 12]
+    place = bisect_left(days, day.toordinal())
+    if place == len(days) or days[place] != day.toordinal():
         return None
-    new = date.fromordinal(change(place, _DAYS) + _FIRST_DAY)
-    while swapped and new.day <= 12:  # else the month would be read as the day
-        new = date.fromordinal(change(new.toordinal() - _FIRST_DAY, _DAYS) + _FIRST_DAY)
+    new = date.fromordinal(days[change(place, len(days))])
     return new.strftime({"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%m/%d/%Y" if swapped else "%d/%m/%Y"}[mark])
 
 
@@ -181,7 +189,8 @@ def pseudonymise(docs: DataFrame, key: bytes, id_column: str = "doc_id", text_co
     """One row per document: ``id``, ``text`` and ``found``, the kind and place of each value replaced.
 
     Places count characters of the old text. NULL texts stay NULL and empty ones
-    empty. Repeated rows each give a row; other columns are ignored.
+    empty. Repeated rows each give a row; other columns are ignored, and an empty
+    table stays empty. Whoever has ``key`` can turn pseudonyms back.
     """
     place = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 

@@ -317,6 +317,25 @@ def test_long_unbroken_words_take_little_memory(reference):
     assert [x for word in unigram.marked_words(text) for x in ids[word]] == reference.encode(text)
 
 
+def test_equal_values_are_linked_in_every_spelling(spark):
+    """All values are made up."""
+    hide = lambda x: pseudonyms.replace_personal(x, b"key")[0]
+    for year, month, day in ((1999, 12, 31), (2004, 2, 29), (2010, 3, 12), *((2001, m, 13) for m in range(1, 13))):
+        new = hide(f"{year}-{month:02}-{day:02}").split("-")
+        assert hide(f"{day:02}.{month:02}.{year}").split(".") == new[::-1] == hide(f"{day:02}/{month:02}/{year}").split("/")
+        if day > 12:
+            assert hide(f"{month:02}/{day:02}/{year}").split("/") == [new[1], new[2], new[0]]
+    phones = {re.sub(r"\D", "", hide(x)) for x in ("+442071234567", "+44 2071234567", "+44 (207) 123 4567", "+44-207-123-4567")}
+    assert len(phones) == 1 and phones.pop().startswith("44")
+
+    rows = [(1, "on 1999-12-31", "x"), (1, "on 1999-12-31", "x"), (None, "12/31/1999!", "y"), (3, None, "z"), (4, "", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, found string")
+    found = pseudonyms.pseudonymise(docs, b"key").collect()
+    assert sorted((r.id or 0, r.text or "", len(r.found)) for r in found) == sorted((i or 0, hide(x or ""), int(bool(x))) for i, x, _ in rows)
+    assert [r.text for r in found if r.id == 3] == [None]
+    assert pseudonyms.pseudonymise(docs.limit(0), b"key").count() == 0
+
+
 def test_pseudonyms_keep_format_and_can_be_reversed():
     text = "a.b1@x.example.com +1 (017) 555-7713 4111 1111 1111 1111 10.2.3.4 2024-02-29 12/31/1999 GB82 WEST 1234 5698 7654 32 078-05-1120"
     new, found = pseudonyms.replace_personal(text, b"key")
