@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from fleetlake.llm.bitmaps import among, bit_map
 from fleetlake.llm.stored import stamp, stored, without_dropped
 
 PREFIX_CHARS = 64
-#: Bits of a map: 1 MB, whatever the number of texts.
-MAP_BITS = 1 << 23
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -25,25 +24,6 @@ def folded(text: Column) -> Column:
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _SMALL))
 
 
-def _repeated(keys: DataFrame) -> DataFrame:
-    """A bit map of the hashed ``key`` values that occur twice or more, in rows of 4 KB."""
-    bit = F.pmod(F.xxhash64("key"), F.lit(MAP_BITS))
-    twice = keys.groupBy(bit.alias("bit")).agg(F.count("*").alias("n")).where("n > 1")
-    return twice.groupBy(F.bitmap_bucket_number(F.col("bit")).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(F.col("bit"))).alias("bits")
-    )
-
-
-def _among(rows: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``rows`` with the flag ``shared``: whether their ``key`` may occur twice."""
-    bit = F.pmod(F.xxhash64("key"), F.lit(MAP_BITS))
-    place = F.bitmap_bit_position(bit)
-    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = rows.join(F.broadcast(repeated), F.bitmap_bucket_number(bit) == F.col("bucket"), "left")
-    shared = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
-    return found.withColumn("shared", shared).drop("bucket", "bits")
-
-
 def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", digests: bool = False) -> DataFrame:
     """One row per document: ``id``, ``keep_id``, ``group_size``, ``kept``, ``digest`` and ``stamp``.
 
@@ -57,10 +37,10 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     text = F.coalesce(F.col(text_column), F.lit(""))
     length = F.octet_length(text)
     prefix = F.struct(length, F.lower(F.substring(text, 1, PREFIX_CHARS)))
-    lengths = _repeated(docs.select(length.alias("key")))
-    left = _among(docs.select(length.alias("key"), prefix.alias("prefix")), lengths)
-    prefixes = _repeated(left.where("shared").select(F.col("prefix").alias("key")))
-    rows = _among(docs.select(F.col(id_column).alias("id"), prefix.alias("key"), text.alias("text")), prefixes)
+    lengths = bit_map(docs.select(length.alias("key")), 2)
+    left = among(docs.select(length.alias("key"), prefix.alias("prefix")), lengths)
+    prefixes = bit_map(left.where("shared").select(F.col("prefix").alias("key")), 2)
+    rows = among(docs.select(F.col(id_column).alias("id"), prefix.alias("key"), text.alias("text")), prefixes)
     digest = F.sha2(folded(F.col("text")), 256)
     rows = rows.select("id", stamp(F.col("text")).alias("stamp"), "shared", (digest if digests else F.when(F.col("shared"), digest)).alias("digest"))
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "exact-copies")

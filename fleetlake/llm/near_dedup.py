@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from fleetlake.llm.batches import in_batches, slices, text_bytes
+from fleetlake.llm.bitmaps import among, bit_map
 from fleetlake.llm.components import components
 from fleetlake.llm.stored import stamp, stored, without_dropped
 from fleetlake.llm.words import find_words, mix, shingles
@@ -108,7 +109,7 @@ def _verified(least: float):
 
 def _buckets(texts: DataFrame) -> DataFrame:
     """``text``, its ``bytes`` of shingles, ``key`` and ``n`` for each band key that ``n`` texts share."""
-    bands = texts.select("text", F.length("shingles").alias("bytes"), F.explode("bands").alias("key"))
+    bands = texts.select("text", "bytes", F.explode("bands").alias("key"))
     buckets = bands.groupBy(F.col("key").alias("bucket")).agg(F.count("*").alias("n")).where("n > 1")
     return bands.join(buckets, F.col("key") == F.col("bucket")).select("text", "bytes", "key", "n")
 
@@ -214,7 +215,8 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     and texts without words have no near copies and are all kept. ``stamp``
     hashes the text as it is. Other columns are ignored.
 
-    Texts with equal shingles count once in the search. In a bucket of more than
+    Texts with equal shingles count once in the search, and only texts that share
+    a bucket are moved with their shingles. In a bucket of more than
     ``SMALL_BUCKET`` different texts each is first compared with two leaders, the
     one with the most company in all its buckets and one drawn at random. That
     joins most copies; then only texts still in different classes are compared.
@@ -226,10 +228,12 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     signed = stored(signed.withColumn("row", F.monotonically_increasing_id()), "near-signatures")
 
     worded = signed.where(F.size("bands") > 0)
-    chosen = worded.groupBy(F.col("content").alias("same")).agg(F.min("row").alias("text"))
-    chosen = stored(chosen, "near-texts")
-    texts = worded.join(chosen, (F.col("content") == F.col("same")) & (F.col("row") == F.col("text")))
+    one = F.min(F.struct(F.col("row").alias("text"), F.length("shingles").alias("bytes"), "bands"))
+    texts = stored(worded.groupBy(F.col("content").alias("same")).agg(one.alias("one")).select("same", "one.*"), "near-texts")
     shared = stored(_buckets(texts), "near-buckets")
+    met = stored(shared.select(F.col("text").alias("key")).distinct(), "near-met")
+    rows = among(worded.select(F.col("row").alias("key"), "shingles", "bands"), bit_map(met)).where("shared")
+    chosen, texts = texts.select("same", "text"), stored(rows.join(met, "key").select(F.col("key").alias("text"), "shingles", "bands"), "near-shingles")
     roots = components(_links(stored(_candidates(shared), "near-pairs"), texts, least))
     later = stored(_later_links(shared, roots, texts, least), "near-links")
     if not later.isEmpty():
