@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from fleetlake.llm.bitmaps import among, bit_map
+from fleetlake.llm.groups import with_group
 from fleetlake.llm.stored import stamp, stored, without_dropped
 
 PREFIX_CHARS = 64
@@ -46,10 +47,10 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "exact-copies")
 
     group = rows.where("shared").groupBy(F.col("digest").alias("group")).agg(
-        F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("group_size")
+        F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("size")
     )
-    grouped = rows.where("shared").join(group, F.col("digest") == F.col("group")).select(
-        "id", F.col("keep.id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), "digest", "stamp"
+    grouped = with_group(rows.where("shared"), group, "digest", "row").select(
+        "id", F.col("keep.id").alias("keep_id"), F.col("size").alias("group_size"), (F.col("row") == F.col("keep.row")).alias("kept"), "digest", "stamp"
     )
     alone = rows.where("not shared").select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest", "stamp")
     return grouped.unionByName(alone)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from fleetlake.llm.batches import in_batches, slices, text_bytes
 from fleetlake.llm.bitmaps import among, bit_map
 from fleetlake.llm.components import components
+from fleetlake.llm.groups import with_group
 from fleetlake.llm.stored import stamp, stored, without_dropped
 from fleetlake.llm.words import find_words, mix, shingles
 
@@ -110,8 +111,9 @@ def _verified(least: float):
 def _buckets(texts: DataFrame) -> DataFrame:
     """``text``, its ``bytes`` of shingles, ``key`` and ``n`` for each band key that ``n`` texts share."""
     bands = texts.select("text", "bytes", F.explode("bands").alias("key"))
-    buckets = bands.groupBy(F.col("key").alias("bucket")).agg(F.count("*").alias("n")).where("n > 1")
-    return bands.join(buckets, F.col("key") == F.col("bucket")).select("text", "bytes", "key", "n")
+    buckets = stored(bands.groupBy(F.col("key").alias("group")).agg(F.count("*").alias("size")).where("size > 1"), "near-keys")
+    repeated = among(bands, bit_map(buckets.select(F.col("group").alias("key")))).where("shared").drop("shared")
+    return with_group(repeated, buckets, "key", "text").select("text", "bytes", "key", F.col("size").alias("n"))
 
 
 def _candidates(shared: DataFrame) -> DataFrame:
@@ -122,10 +124,10 @@ def _candidates(shared: DataFrame) -> DataFrame:
     large = shared.where(F.col("n") > SMALL_BUCKET)
     reach = large.groupBy(F.col("text").alias("other")).agg(F.sum("n").alias("reach"))
     ranked = large.join(reach, F.col("text") == F.col("other"))
-    leaders = ranked.groupBy(F.col("key").alias("bucket")).agg(
-        F.max(F.struct("reach", "text"))["text"].alias("widest"), F.min(F.struct(F.xxhash64("text", "key"), "text"))["text"].alias("drawn")
+    leaders = ranked.groupBy(F.col("key").alias("group")).agg(
+        F.count("*").alias("size"), F.max(F.struct("reach", "text"))["text"].alias("widest"), F.min(F.struct(F.xxhash64("text", "key"), "text"))["text"].alias("drawn")
     )
-    led = large.join(leaders, F.col("key") == F.col("bucket")).select(F.col("text").alias("a"), F.explode(F.array("widest", "drawn")).alias("b"))
+    led = with_group(large, leaders, "key", "text").select(F.col("text").alias("a"), F.explode(F.array("widest", "drawn")).alias("b"))
     pairs = small.unionByName(led.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
     return pairs.distinct()
 
@@ -177,14 +179,14 @@ def _later_links(shared: DataFrame, roots: DataFrame, texts: DataFrame, least: f
     large = shared.where(F.col("n") > SMALL_BUCKET).join(roots, F.col("text") == F.col("node"), "left")
     large = large.select("text", "key", "bytes", F.coalesce("root", "text").alias("class"))
     classes = large.groupBy(F.col("key").alias("bucket"), "class").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
-    mixed = classes.groupBy("bucket").agg(
-        F.max(F.struct("n", "class", "bytes")).alias("most"), F.count("*").alias("classes"), F.sum("bytes").alias("bytes")
+    mixed = classes.groupBy(F.col("bucket").alias("group")).agg(
+        F.max(F.struct("n", "class", "bytes")).alias("most"), F.count("*").alias("classes"), F.sum("n").alias("size"), F.sum("bytes").alias("bytes")
     )
     blocks = lambda size: F.ceil(size / BLOCK_BYTES)
     mixed = mixed.where("classes > 1").select(
-        "bucket", F.col("most.class").alias("main"), blocks(F.col("bytes") - F.col("most.bytes")).alias("rows"), blocks(F.col("bytes")).alias("columns")
+        "group", "size", F.col("most.class").alias("main"), blocks(F.col("bytes") - F.col("most.bytes")).alias("rows"), blocks(F.col("bytes")).alias("columns")
     )
-    members = stored(large.join(mixed, F.col("key") == F.col("bucket")).drop("bucket", "bytes"), "near-unsettled")
+    members = stored(with_group(large, mixed, "key", "text").drop("group", "size", "bytes"), "near-unsettled")
 
     def dealt(rows: DataFrame, outside: bool, own: str, across: str) -> DataFrame:
         """Each text in its own block of one side, once for each block of the other."""
@@ -229,24 +231,27 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     worded = signed.where(F.size("bands") > 0)
     one = F.min(F.struct(F.col("row").alias("text"), F.length("shingles").alias("bytes"), "bands"))
-    texts = stored(worded.groupBy(F.col("content").alias("same")).agg(one.alias("one")).select("same", "one.*"), "near-texts")
+    texts = worded.groupBy(F.col("content").alias("same")).agg(one.alias("one"), F.count("*").alias("copies"))
+    texts = stored(texts.select("same", "copies", "one.*"), "near-texts")
     shared = stored(_buckets(texts), "near-buckets")
     met = stored(shared.select(F.col("text").alias("key")).distinct(), "near-met")
     rows = among(worded.select(F.col("row").alias("key"), "shingles", "bands"), bit_map(met)).where("shared")
-    chosen, texts = texts.select("same", "text"), stored(rows.join(met, "key").select(F.col("key").alias("text"), "shingles", "bands"), "near-shingles")
+    chosen, texts = texts.select("same", "copies", "text"), stored(rows.join(met, "key").select(F.col("key").alias("text"), "shingles", "bands"), "near-shingles")
     roots = components(_links(stored(_candidates(shared), "near-pairs"), texts, least))
     later = stored(_later_links(shared, roots, texts, least), "near-links")
     if not later.isEmpty():
         roots = components(later.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
-    named = chosen.join(roots, F.col("text") == F.col("node"), "left").select("same", F.coalesce("root", "text").alias("class"))
+    named = chosen.join(roots, F.col("text") == F.col("node"), "left").select(
+        F.col("same").alias("group"), F.col("copies").alias("size"), F.coalesce("root", "text").alias("class")
+    )
     placed = signed.select("id", "stamp", "row", F.when(F.size("bands") > 0, F.col("content")).alias("content"))
-    placed = placed.where("content is not null").join(named, F.col("content") == F.col("same")).select("id", "stamp", "row", "class")
+    placed = with_group(placed.where("content is not null"), named, "content", "row").select("id", "stamp", "row", "class")
     placed = placed.unionByName(signed.where(F.size("bands") == 0).select("id", "stamp", "row", F.col("row").alias("class")))
     placed = stored(placed, "near-classes")
-    best = placed.groupBy(F.col("class").alias("group")).agg(F.min(F.struct("id", "row")).alias("keep"), F.count("*").alias("class_size"))
-    return placed.join(best, F.col("class") == F.col("group")).select(
-        "id", F.col("keep.id").alias("class_id"), "class_size", (F.col("row") == F.col("keep.row")).alias("kept"), "stamp"
+    best = placed.groupBy(F.col("class").alias("group")).agg(F.min(F.struct("id", "row")).alias("keep"), F.count("*").alias("size"))
+    return with_group(placed, best, "class", "row").select(
+        "id", F.col("keep.id").alias("class_id"), F.col("size").alias("class_size"), (F.col("row") == F.col("keep.row")).alias("kept"), "stamp"
     )
 
 
