@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from fleetlake.llm.bitmaps import among, bit_map
 from fleetlake.session import job_folder
 
 
@@ -27,16 +28,20 @@ def without_dropped(docs: DataFrame, decided: DataFrame, id_column: str, text_co
     """Rows of ``docs``, all columns, but for those that ``decided`` (id, stamp, kept) drops.
 
     Rows that are not in ``decided`` stay. Where it keeps one of several rows
-    with the same id and text, any one of them stays.
+    with the same id and text, any one of them stays. A bit map lets most other
+    rows pass in place, so few texts are moved between tasks.
     """
     rows = decided.groupBy(F.col("id").alias("other"), F.col("stamp").alias("same")).agg(
         F.max("kept").alias("keep"), F.count("*").alias("n")
     )
+    name = F.struct("other", "same").alias("key")
+    concerned = bit_map(rows.where("not keep or n > 1").select(name))
     packed = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("id"), stamp(F.col(text_column)).alias("stamp"))
+    packed = among(packed.withColumn("key", F.struct(F.col("id").alias("other"), F.col("stamp").alias("same"))), concerned)
     match = (F.col("stamp") == F.col("same")) & F.col("id").eqNullSafe(F.col("other"))
-    left = packed.join(rows.where("not keep"), match, "left_anti")
+    left = packed.where("shared").select("doc", "id", "stamp").join(rows.where("not keep"), match, "left_anti")
     twins = rows.where("keep and n > 1")
     if not twins.isEmpty():
         one = left.join(twins, match, "left_semi").groupBy("id", "stamp").agg(F.first("doc").alias("doc"))
         left = left.join(twins, match, "left_anti").unionByName(one)
-    return left.select("doc.*")
+    return packed.where("not shared").select("doc.*").unionByName(left.select("doc.*"))
