@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators import baskets, customers, episodes, governance, kpi, replica, telemetry
 from fleetlake.plans import kpi_jobs, publish_jobs, report_jobs, telemetry_jobs
 from fleetlake.plans.common import Inputs
-from fleetlake.sources.catalog import DATABASE, read_tags
+from fleetlake.sources.catalog import DATABASE, read_tags, register_table
 from fleetlake.sources.tables import read_table
 from fleetlake.streaming.telemetry import TYPED_SCHEMA
 from tests.compare import spark_rows
@@ -125,3 +125,13 @@ def test_generated_rows_are_appended(spark, sf001):
         assert tables.read(name).count() == read_table(spark, sf001, name).count() + count
     orders = publish_jobs.generate_orders(spark, sf001, 50)
     assert orders.count() == 50
+
+
+def test_table_moves_from_plain_to_partitioned_files(spark, tmp_path):
+    rows = spark.range(6).select("id", (F.col("id") % 3).cast("int").alias("day"))
+    plain, by_day = str(tmp_path / "plain"), str(tmp_path / "by_day")
+    rows.write.parquet(plain)
+    rows.where("id < 4").write.partitionBy("day").parquet(by_day)
+    register_table(spark, "moved_to_days", plain)
+    register_table(spark, "moved_to_days", by_day, partitioned=True)
+    assert sorted(map(tuple, spark.table("moved_to_days").select("id", "day").collect())) == [(0, 0), (1, 1), (2, 2), (3, 0)]
